@@ -70,7 +70,7 @@ def hot_cold(temp: str | Column = "temp_park_ct", threshold: int = 70) -> Column
 
 def strip_units(text: str | Column, unit: str) -> Column:
     """Remove a unit such as 'mph' or '%', trim and read an integer (NULL if not one)."""
-    cleaned = F.trim(F.regexp_replace(col(text), F.lit(unit), F.lit("")))
+    cleaned = F.regexp_replace(F.replace(col(text), F.lit(unit), F.lit("")), "^[\\s\\u00A0]+|[\\s\\u00A0]+$", "")
     return cleaned.try_cast("int")
 
 
