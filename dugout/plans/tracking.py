@@ -18,7 +18,9 @@ from dugout.functions.scalars import play_team_code, safe_div
 from dugout.plans.quality import player_id_lookup
 from dugout.sources import tables
 
-NULL_TEXT = F.lit(None).cast("string")
+
+def _null_text() -> Column:
+    return F.lit(None).cast("string")
 
 
 def distinct_pitches(pitches: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def tracking_batter_game(pitches: DataFrame, register: DataFrame) -> DataFrame:
     return out.select(
         "game_pk", "game_id", "game_date", F.year("game_date").alias("year_id"),
         F.col("batter").alias("batter_id"), "bat_id", "batter_name",
-        NULL_TEXT.alias("team"), NULL_TEXT.alias("opponent"), NULL_TEXT.alias("home_away"),
+        _null_text().alias("team"), _null_text().alias("opponent"), _null_text().alias("home_away"),
         F.col("pa").cast("int").alias("pa"), F.col("pa").cast("int").alias("ab"),
         F.col("batted_balls").cast("int").alias("batted_balls"),
         _dec(F.col("avg_ls"), 2).alias("avg_launch_speed"), _dec(F.col("max_ls"), 2).alias("max_launch_speed"),
@@ -137,7 +139,7 @@ def tracking_pitcher_game(pitches: DataFrame, register: DataFrame) -> DataFrame:
     return out.select(
         "game_pk", "game_id", "game_date", F.year("game_date").alias("year_id"),
         F.col("pitcher").alias("pitcher_id"), "pit_id", "pitcher_name",
-        NULL_TEXT.alias("team"), NULL_TEXT.alias("opponent"), NULL_TEXT.alias("home_away"),
+        _null_text().alias("team"), _null_text().alias("opponent"), _null_text().alias("home_away"),
         F.col("pitches").cast("int").alias("pitches"), F.col("batters_faced").cast("int").alias("batters_faced"),
         F.col("batted").cast("int").alias("batted_balls_against"),
         _dec(F.col("avg_rs"), 2).alias("avg_release_speed"), _dec(F.col("max_rs"), 2).alias("max_release_speed"),
