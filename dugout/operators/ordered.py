@@ -20,9 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_AGG = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
-
-
 def blocked_running(df: DataFrame, values: dict[str, Column], partition_by: list[str],
                     block_by: list[str], block_order: list[str], row_order: list[str],
                     peers: bool = True) -> DataFrame:
@@ -51,15 +48,20 @@ def blocked_running(df: DataFrame, values: dict[str, Column], partition_by: list
         *[F.max(c).alias(c) for c in extra_order])
     w_prev = (Window.partitionBy(*partition_by).orderBy(*block_order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*local_part, *[
-        F.coalesce(F.sum(f"__tot_{n}").over(w_prev), F.lit(0)).alias(f"__off_{n}") for n in values])
+    # NULL when every earlier value is NULL (or there is no earlier block), as a plain window gives.
+    offsets = totals.select(*local_part, *[F.sum(f"__tot_{n}").over(w_prev).alias(f"__off_{n}") for n in values])
     entry = F.struct(F.struct(*key_cols).alias("k"), F.struct(*[f"__off_{n}" for n in values]).alias("v"))
     packed = offsets.groupBy(*block_by).agg(F.map_from_entries(F.collect_list(entry)).alias("__offsets"))
 
     joined = with_local.join(packed, on=block_by, how="left")
     found = F.try_element_at(F.col("__offsets"), F.struct(*key_cols))
-    out = joined.withColumns({
-        n: F.col(f"__loc_{n}") + F.coalesce(found[f"__off_{n}"], F.lit(0)) for n in values})
+
+    def combine(n: str) -> Column:
+        loc, off = F.col(f"__loc_{n}"), found[f"__off_{n}"]
+        return F.when(loc.isNull() & off.isNull(), F.lit(None)).otherwise(
+            F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0)))
+
+    out = joined.withColumns({n: combine(n) for n in values})
     return out.drop("__offsets", *[f"__loc_{n}" for n in values])
 
 
