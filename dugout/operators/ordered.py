@@ -13,6 +13,8 @@ The functions here split the work instead:
   number of partitions bounds that table).
 - ``with_global_lags``: lagged values in a global order, from fixed-size
   chunks of positions that each carry the last few rows of the chunk before.
+- ``sequence_windows``: the same chunking inside each partition key, for
+  sliding windows and lags over long per-key sequences.
 """
 
 from __future__ import annotations
@@ -20,49 +22,107 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-def blocked_running(df: DataFrame, values: dict[str, Column], partition_by: list[str],
+_AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def _combine(kind: str, left: Column, right: Column) -> Column:
+    """Merge a running value with the value carried in from earlier blocks (NULL-aware)."""
+    if kind == "sum":
+        return F.when(left.isNull() & right.isNull(), F.lit(None)).otherwise(
+            F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+    if kind == "max":
+        return F.greatest(left, right)
+    return F.least(left, right)
+
+
+def blocked_running(df: DataFrame, values: dict[str, Column | tuple[str, Column]], partition_by: list[str],
                     block_by: list[str], block_order: list[str], row_order: list[str],
-                    peers: bool = True) -> DataFrame:
-    """Add running sums of ``values`` over ``partition_by`` in a block-major order.
+                    peers: bool = True, coarse: Column | None = None, descending: bool = False) -> DataFrame:
+    """Add running aggregates of ``values`` over ``partition_by`` in a block-major order.
 
-    Rows of a partition are ordered by ``block_order`` (which must be constant
-    inside a block), then by ``row_order`` inside the block. With ``peers``
-    rows tied on ``row_order`` within a block share their value (a RANGE frame);
-    otherwise the frame ends at the row.
+    ``values`` maps a name to a column (a running sum) or to ``(kind, column)``
+    with kind ``sum``, ``max`` or ``min``. Rows of a partition are ordered by
+    ``block_order`` (constant inside a block), then by ``row_order`` inside the
+    block; ``descending`` reverses both. With ``peers`` rows tied on
+    ``row_order`` within a block share their value (a RANGE frame); otherwise
+    the frame ends at the row.
 
     ``block_by`` names the columns that identify a block together with the
-    partition key; the offsets of earlier blocks are packed per ``block_by``
-    value, so when the input is already hash-partitioned on ``block_by`` the
-    big side joins them back without moving.
+    partition key. The carried-in values of earlier blocks are packed per
+    ``block_by`` value, so when the input is already hash-partitioned on
+    ``block_by`` the rows never move; only block totals do.
+
+    ``coarse`` (an expression over the block columns, monotone in the block
+    order, such as the month of a game) splits the carry-in computation once
+    more: blocks are first combined inside each coarse bucket, then across
+    buckets, so even a partition key holding a large share of all blocks is
+    spread over many tasks.
     """
+    specs = {n: (v if isinstance(v, tuple) else ("sum", v)) for n, v in values.items()}
     local_part = list(dict.fromkeys([*partition_by, *block_by]))
     key_cols = [c for c in partition_by if c not in block_by]
-    w_local = Window.partitionBy(*local_part).orderBy(*row_order)
+
+    def ordered(cols: list[str]) -> list[Column]:
+        return [F.col(c).desc() if descending else F.col(c).asc() for c in cols]
+
+    w_local = Window.partitionBy(*local_part).orderBy(*ordered(row_order))
     if not peers:
         w_local = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = df.withColumns({f"__loc_{n}": F.sum(v).over(w_local) for n, v in values.items()})
+    with_local = df.withColumns({f"__loc_{n}": _AGGREGATES[k](v).over(w_local) for n, (k, v) in specs.items()})
 
     extra_order = [c for c in block_order if c not in local_part]
     totals = df.groupBy(*local_part).agg(
-        *[F.sum(v).alias(f"__tot_{n}") for n, v in values.items()],
+        *[_AGGREGATES[k](v).alias(f"__tot_{n}") for n, (k, v) in specs.items()],
         *[F.max(c).alias(c) for c in extra_order])
-    w_prev = (Window.partitionBy(*partition_by).orderBy(*block_order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    # NULL when every earlier value is NULL (or there is no earlier block), as a plain window gives.
-    offsets = totals.select(*local_part, *[F.sum(f"__tot_{n}").over(w_prev).alias(f"__off_{n}") for n in values])
-    entry = F.struct(F.struct(*key_cols).alias("k"), F.struct(*[f"__off_{n}" for n in values]).alias("v"))
+    before = Window.unboundedPreceding, -1
+    if coarse is None:
+        w_prev = Window.partitionBy(*partition_by).orderBy(*ordered(block_order)).rowsBetween(*before)
+        offsets = totals.select(*local_part, *[
+            _AGGREGATES[k](f"__tot_{n}").over(w_prev).alias(f"__off_{n}") for n, (k, _) in specs.items()])
+    else:
+        t = totals.withColumn("__coarse", coarse)
+        w_in = Window.partitionBy(*partition_by, "__coarse").orderBy(*ordered(block_order)).rowsBetween(*before)
+        t = t.withColumns({f"__in_{n}": _AGGREGATES[k](f"__tot_{n}").over(w_in) for n, (k, _) in specs.items()})
+        ct = totals.withColumn("__coarse", coarse).groupBy(*partition_by, "__coarse").agg(
+            *[_AGGREGATES[k](f"__tot_{n}").alias(f"__ct_{n}") for n, (k, _) in specs.items()])
+        w_c = Window.partitionBy(*partition_by).orderBy(F.col("__coarse").desc() if descending else "__coarse") \
+            .rowsBetween(*before)
+        ct = ct.select(*partition_by, "__coarse", *[
+            _AGGREGATES[k](f"__ct_{n}").over(w_c).alias(f"__co_{n}") for n, (k, _) in specs.items()])
+        joined_t = t.join(ct, [*partition_by, "__coarse"], "left")
+        offsets = joined_t.select(*local_part, *[
+            _combine(k, F.col(f"__in_{n}"), F.col(f"__co_{n}")).alias(f"__off_{n}") for n, (k, _) in specs.items()])
+    entry = F.struct(F.struct(*key_cols).alias("k"), F.struct(*[f"__off_{n}" for n in specs]).alias("v"))
     packed = offsets.groupBy(*block_by).agg(F.map_from_entries(F.collect_list(entry)).alias("__offsets"))
 
     joined = with_local.join(packed, on=block_by, how="left")
     found = F.try_element_at(F.col("__offsets"), F.struct(*key_cols))
-
-    def combine(n: str) -> Column:
-        loc, off = F.col(f"__loc_{n}"), found[f"__off_{n}"]
-        return F.when(loc.isNull() & off.isNull(), F.lit(None)).otherwise(
-            F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0)))
-
-    out = joined.withColumns({n: combine(n) for n in values})
-    return out.drop("__offsets", *[f"__loc_{n}" for n in values])
+    out = joined.withColumns({n: _combine(k, F.col(f"__loc_{n}"), found[f"__off_{n}"])
+                              for n, (k, _) in specs.items()})
+    return out.drop("__offsets", *[f"__loc_{n}" for n in specs])
+
+
+def sequence_windows(df: DataFrame, partition_by: list[str], block_by: list[str], block_order: list[str],
+                     row_order: list[str], exprs, lookback: int, coarse: Column | None = None,
+                     chunk_rows: int = 1 << 16, position: str = "_pos") -> DataFrame:
+    """Window expressions that look back at most ``lookback`` rows, computed in bounded chunks.
+
+    Each row gets its 1-based position in its sequence from ``blocked_running``;
+    sequences are cut into chunks of ``chunk_rows`` positions and every chunk
+    also receives the last ``lookback`` rows of the chunk before, so the
+    windows ``exprs(w)`` (``w`` ordered by position within a chunk) see every
+    row they need while no task holds more than ``chunk_rows + lookback`` rows
+    of one sequence. ``row_order`` must make positions unique.
+    """
+    pos = blocked_running(df, {position: F.lit(1)}, partition_by, block_by, block_order, row_order,
+                          peers=False, coarse=coarse)
+    chunk = F.floor((F.col(position) - 1) / F.lit(chunk_rows))
+    own = pos.withColumns({"__chunk": chunk, "__halo": F.lit(False)})
+    halo = (pos.where(F.pmod(F.col(position) - 1, F.lit(chunk_rows)) >= chunk_rows - lookback)
+            .withColumns({"__chunk": chunk + 1, "__halo": F.lit(True)}))
+    w = Window.partitionBy(*partition_by, "__chunk").orderBy(position)
+    out = own.unionByName(halo).withColumns(exprs(w))
+    return out.where(~F.col("__halo")).drop("__chunk", "__halo")
 
 
 def global_index(df: DataFrame, order_cols: list[str | Column], name: str = "_rn",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions import codes, scoring
 from dugout.functions.scalars import game_key, is_set, safe_div, stadium, woba, iso
-from dugout.operators.ordered import blocked_running
+from dugout.operators.ordered import blocked_running, sequence_windows
 from dugout.sources import tables
 
 # In-game counter names of this path: game<counter> with underscores dropped.
@@ -28,6 +28,14 @@ MATCHUPS = ["rl", "rr", "lr", "ll"]
 # Sequence of a batter's game rows against one pitcher hand within a season.
 FORM_PARTITION = ["bat_id", "pit_hand_cd", "year_id"]
 FORM_ORDER = ["game_key", "game_id", "bat_hand_cd"]
+# The same order split into blocks (one game), rows inside a block, and coarse buckets (one month).
+FORM_BLOCKS = {"block_by": ["year_id", "game_id"], "block_order": ["game_key", "game_id"],
+               "row_order": ["bat_hand_cd"]}
+MAX_WIDTH = 10
+
+
+def _month() -> Column:
+    return F.substring(F.col("game_key"), 1, 6)
 
 
 def feature_plays(plays: DataFrame, games: DataFrame) -> DataFrame:
@@ -119,10 +127,12 @@ def season_running(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Running season totals per batter in chronological order, ties sharing a value.
 
     The order is game key (date and game number), then game id, then play
-    number; a game is one block of ``blocked_running``.
+    number. A game is one block of ``blocked_running`` and a month one coarse
+    bucket, so a batter present in every game is still spread over many tasks.
     """
     return blocked_running(df, values, partition_by=["bat_id", "year_id"], block_by=["year_id", "game_id"],
-                           block_order=["game_key", "game_id"], row_order=["seq_events"], peers=True)
+                           block_order=["game_key", "game_id"], row_order=["seq_events"], peers=True,
+                           coarse=_month())
 
 
 def at_bat_running_by_hand(plays: DataFrame, games: DataFrame) -> DataFrame:
@@ -217,7 +227,7 @@ def matchup_game_dataset(plays: DataFrame, games: DataFrame) -> DataFrame:
                       F.col("r.woba").alias("woba"), F.col("r.iso").alias("iso"))
 
 
-def rolling_form_features(facts: DataFrame, widths: range = range(1, 11)) -> DataFrame:
+def rolling_form_features(facts: DataFrame, widths: range = range(1, MAX_WIDTH + 1)) -> DataFrame:
     """Counters summed over each batter's previous n game rows against a pitcher hand.
 
     Rows of a batter, pitcher hand and season are ordered by game key, game id
@@ -225,14 +235,19 @@ def rolling_form_features(facts: DataFrame, widths: range = range(1, 11)) -> Dat
     (fewer near the start) and are NULL on the first row. Derived per width:
     extra-base hits ``eb``, ``woba``, ``iso`` and swinging-strike to ball ratio
     ``stbratio``. Facts columns ride along.
+
+    Sequences are processed in bounded chunks (``sequence_windows``), so a
+    batter who plays in every game does not land in a single task.
     """
-    w = Window.partitionBy(*FORM_PARTITION).orderBy(*FORM_ORDER)
-    exprs: dict[str, Column] = {}
-    for n in widths:
-        frame = w.rowsBetween(-n, -1)
-        for c in ROLLING_COUNTERS:
-            exprs[f"rolling{c}_{n}"] = F.sum(f"game{c}").over(frame)
-    rolled = facts.withColumns(exprs)
+    if max(widths) > MAX_WIDTH:
+        raise ValueError(f"widths up to {MAX_WIDTH} are supported")
+
+    def sums(w) -> dict[str, Column]:
+        return {f"rolling{c}_{n}": F.sum(f"game{c}").over(w.rowsBetween(-n, -1))
+                for n in widths for c in ROLLING_COUNTERS}
+
+    rolled = sequence_windows(facts, FORM_PARTITION, **FORM_BLOCKS, exprs=sums, lookback=max(widths),
+                              coarse=_month()).drop("_pos")
     derived: dict[str, Column] = {}
     for n in widths:
         r = {c: F.col(f"rolling{c}_{n}") for c in ROLLING_COUNTERS}
@@ -253,17 +268,24 @@ def lagged_expanding_stats(facts: DataFrame, lag: int = 1, value: str = "fantasy
     """Sum, mean, max and min of a value over the prefix ending ``lag`` rows back.
 
     This is an expanding (never sliding) window: row i sees rows 0..i-lag of
-    its sequence. Rows with i < lag get NULL.
+    its sequence, skipping NULLs. Rows with i < lag get NULL. Prefix
+    aggregates come from ``blocked_running`` and the lag from chunked
+    ``sequence_windows``, so long sequences stay spread over many tasks.
     """
     if lag < 1:
         raise ValueError("lag must be at least 1")
-    w = (Window.partitionBy(*FORM_PARTITION).orderBy(*FORM_ORDER)
-         .rowsBetween(Window.unboundedPreceding, -lag))
-    return facts.select(*FACT_KEY,
-                        F.sum(value).over(w).cast("double").alias("exp_sum"),
-                        F.avg(value).over(w).alias("exp_mean"),
-                        F.max(value).over(w).cast("double").alias("exp_max"),
-                        F.min(value).over(w).cast("double").alias("exp_min"))
+    v = F.col(value).cast("double")
+    prefix = blocked_running(
+        facts, {"__s": ("sum", v), "__n": ("sum", F.when(v.isNotNull(), F.lit(1))), "__mx": ("max", v),
+                "__mn": ("min", v)}, FORM_PARTITION, **FORM_BLOCKS, peers=False, coarse=_month())
+
+    def lagged(w) -> dict[str, Column]:
+        return {f"__l{c}": F.lag(c, lag).over(w) for c in ("__s", "__n", "__mx", "__mn")}
+
+    out = sequence_windows(prefix, FORM_PARTITION, **FORM_BLOCKS, exprs=lagged, lookback=lag, coarse=_month())
+    return out.select(*FACT_KEY, F.col("__l__s").alias("exp_sum"),
+                      safe_div(F.col("__l__s"), F.col("__l__n")).alias("exp_mean"),
+                      F.col("__l__mx").alias("exp_max"), F.col("__l__mn").alias("exp_min"))
 
 
 def slash_line_features(rolling: DataFrame, width: int = 10) -> DataFrame:

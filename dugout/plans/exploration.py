@@ -87,7 +87,8 @@ def fill_missing_values(rolling: DataFrame) -> DataFrame:
     keyed = rolling.select(*batting.FACT_KEY, "year_id", "game_key", "woba10")
     f = features.fill_statistic(keyed, "woba10", "mean", "woba10_mean")
     f = features.fill_statistic(f, "woba10", "zero", "woba10_zero")
-    f = features.fill_sequence(f, "woba10", batting.FORM_PARTITION, batting.FORM_ORDER)
+    f = features.fill_sequence(f, "woba10", batting.FORM_PARTITION, **batting.FORM_BLOCKS,
+                               coarse=F.substring(F.col("game_key"), 1, 6))
     return f.select(*batting.FACT_KEY, "woba10_mean", "woba10_zero", "woba10_ffill", "woba10_bfill",
                     "woba10_interp")
 

@@ -50,8 +50,10 @@ def at_bat_level(plays: DataFrame, games: DataFrame, with_season: bool = True) -
     df = df.withColumn("game_ba", F.round(safe_div(F.col("game_hits"), F.col("game_ab")), 4).cast("decimal(5,4)"))
     if with_season:
         values = {f"season_{c}": F.col(f"f_{c}") for c in scoring.COUNTERS}
+        # Blocks are games; the home-team prefix of the game id is monotone in this text order.
         df = blocked_running(df, values, partition_by=["bat_id", "year_id"], block_by=["year_id", "game_id"],
-                             block_order=["game_id"], row_order=["inn_ct"], peers=True)
+                             block_order=["game_id"], row_order=["inn_ct"], peers=True,
+                             coarse=F.substring(F.col("game_id"), 1, 3))
         df = df.withColumns({n: F.col(n).cast("int") for n in values})
         df = df.withColumn("season_ba", F.round(safe_div(F.col("season_hits"), F.col("season_ab")), 4)
                            .cast("decimal(5,4)"))

@@ -55,3 +55,40 @@ def test_global_lags_cross_chunk_boundaries(spark):
     w = Window.orderBy("t")
     want = df.select("t", *[F.lag("v", k).over(w).alias(f"l{k}") for k in (1, 2, 3)]).orderBy("t").collect()
     assert [(r.v_lag1, r.v_lag2, r.v_lag3) for r in got] == [(r.l1, r.l2, r.l3) for r in want]
+
+
+def test_coarse_buckets_max_min_and_descending_match_windows(spark):
+    df = spark.createDataFrame(_skewed_rows(seed=4), "k string, y int, g string, s int, v int").repartition(5)
+    df = df.dropDuplicates(["k", "y", "g", "s"])
+    coarse = F.substring(F.col("g"), 1, 2)
+    got = blocked_running(df, {"sm": F.col("v"), "mx": ("max", F.col("v")), "mn": ("min", F.col("v"))},
+                          ["k", "y"], ["y", "g"], ["g"], ["s"], peers=False, coarse=coarse)
+    w = Window.partitionBy("k", "y").orderBy("g", "s").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", "y", "g", "s", F.sum("v").over(w).alias("sm"), F.max("v").over(w).alias("mx"),
+                     F.min("v").over(w).alias("mn"))
+    cols = ["k", "y", "g", "s", "sm", "mx", "mn"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    back = blocked_running(df, {"mn": ("min", F.col("v"))}, ["k", "y"], ["y", "g"], ["g"], ["s"], peers=False,
+                           coarse=coarse, descending=True)
+    wd = Window.partitionBy("k", "y").orderBy(F.col("g").desc(), F.col("s").desc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    want_d = df.select("k", "y", "g", "s", F.min("v").over(wd).alias("mn"))
+    assert sorted(map(tuple, back.select("k", "y", "g", "s", "mn").collect()), key=str) == \
+        sorted(map(tuple, want_d.collect()), key=str)
+
+
+def test_sequence_windows_match_plain_windows_across_chunks(spark):
+    from dugout.operators.ordered import sequence_windows
+    df = spark.createDataFrame(_skewed_rows(seed=8), "k string, y int, g string, s int, v int")
+    df = df.dropDuplicates(["k", "y", "g", "s"])
+
+    def exprs(w):
+        return {"r3": F.sum("v").over(w.rowsBetween(-3, -1)), "l2": F.lag("v", 2).over(w)}
+
+    got = sequence_windows(df, ["k", "y"], ["y", "g"], ["g"], ["s"], exprs, lookback=3, chunk_rows=16,
+                           coarse=F.substring(F.col("g"), 1, 2))
+    w = Window.partitionBy("k", "y").orderBy("g", "s")
+    want = df.select("k", "y", "g", "s", F.sum("v").over(w.rowsBetween(-3, -1)).alias("r3"),
+                     F.lag("v", 2).over(w).alias("l2"))
+    cols = ["k", "y", "g", "s", "r3", "l2"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -136,3 +136,18 @@ def test_unmatched_game_survives_left_join_only(example, spark):
     assert abl.where("game_id = 'BOS201604020' and temp_park_ct is not null").count() == 0
     facts = batting.batter_game_facts(plays, only_one)
     assert facts.where("game_id = 'BOS201604020'").count() == 0
+
+
+def test_fill_interpolation_within_sequences(spark):
+    from dugout.operators.features import fill_sequence
+    vals = [None, 1.0, None, None, 7.0, None]
+    rows = [("b", 2016, f"G{i}", f"20160{i + 1}010", "L", v) for i, v in enumerate(vals)]
+    rows += [("c", 2016, "G9", "201609010", "L", None)]
+    df = spark.createDataFrame(rows, "k string, year_id int, game_id string, game_key string, h string, x double")
+    out = fill_sequence(df, "x", ["k", "year_id"], ["year_id", "game_id"], ["game_key", "game_id"], ["h"],
+                        coarse=F.substring("game_key", 1, 6)).orderBy("k", "game_key").collect()
+    b = [r for r in out if r.k == "b"]
+    assert [r.x_interp for r in b] == [None, 1.0, 3.0, 5.0, 7.0, None]
+    assert [r.x_ffill for r in b] == [None, 1.0, 1.0, 1.0, 7.0, 7.0]
+    assert [r.x_bfill for r in b] == [1.0, 1.0, 7.0, 7.0, 7.0, None]
+    assert [r for r in out if r.k == "c"][0].x_ffill is None
