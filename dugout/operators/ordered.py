@@ -70,10 +70,10 @@ def blocked_running(df: DataFrame, values: dict[str, Column | tuple[str, Column]
         w_local = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = df.withColumns({f"__loc_{n}": _AGGREGATES[k](v).over(w_local) for n, (k, v) in specs.items()})
 
+    # Block-order columns are constant inside a block, so grouping by them changes no group.
     extra_order = [c for c in block_order if c not in local_part]
-    totals = df.groupBy(*local_part).agg(
-        *[_AGGREGATES[k](v).alias(f"__tot_{n}") for n, (k, v) in specs.items()],
-        *[F.max(c).alias(c) for c in extra_order])
+    totals = df.groupBy(*local_part, *extra_order).agg(
+        *[_AGGREGATES[k](v).alias(f"__tot_{n}") for n, (k, v) in specs.items()])
     before = Window.unboundedPreceding, -1
     if coarse is None:
         w_prev = Window.partitionBy(*partition_by).orderBy(*ordered(block_order)).rowsBetween(*before)
@@ -87,9 +87,11 @@ def blocked_running(df: DataFrame, values: dict[str, Column | tuple[str, Column]
             *[_AGGREGATES[k](f"__tot_{n}").alias(f"__ct_{n}") for n, (k, _) in specs.items()])
         w_c = Window.partitionBy(*partition_by).orderBy(F.col("__coarse").desc() if descending else "__coarse") \
             .rowsBetween(*before)
-        ct = ct.select(*partition_by, "__coarse", *[
+        ct = ct.select(*[F.col(c).alias(f"__r_{c}") for c in [*partition_by, "__coarse"]], *[
             _AGGREGATES[k](f"__ct_{n}").over(w_c).alias(f"__co_{n}") for n, (k, _) in specs.items()])
-        joined_t = t.join(ct, [*partition_by, "__coarse"], "left")
+        # NULL partition keys are keys too, so the match is NULL-safe.
+        cond = [t[c].eqNullSafe(ct[f"__r_{c}"]) for c in [*partition_by, "__coarse"]]
+        joined_t = t.join(ct, cond, "left")
         offsets = joined_t.select(*local_part, *[
             _combine(k, F.col(f"__in_{n}"), F.col(f"__co_{n}")).alias(f"__off_{n}") for n, (k, _) in specs.items()])
     entry = F.struct(F.struct(*key_cols).alias("k"), F.struct(*[f"__off_{n}" for n in specs]).alias("v"))

@@ -372,3 +372,24 @@ def slash_line_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_frame(rolling_form_job(spark, data_dir))
+
+
+# Writers ----------------------------------------------------------------------------------------
+
+
+def write_matchup_splits(rolling: DataFrame, out_dir: str) -> None:
+    """Write the LL, LR, RL and RR form data sets as one folder per matchup."""
+    (matchup_splits(rolling).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("matchup").parquet(out_dir))
+
+
+def snapshot_facts(spark: SparkSession, data_dir: str, out_dir: str, run_date: str) -> None:
+    """Save the batter-game facts under a dated snapshot partition."""
+    from dugout.sources import sinks
+    sinks.snapshot(batter_game_facts_job(spark, data_dir), out_dir, run_date)
+
+
+def write_at_bat_table(spark: SparkSession, data_dir: str, out_dir: str, years: list[int] | None = None) -> None:
+    """Write the per-play feature-path table partitioned by season, replacing chosen seasons."""
+    from dugout.sources import sinks
+    sinks.replace_seasons(at_bat_running_by_hand_job(spark, data_dir), out_dir, years)

@@ -248,6 +248,13 @@ def velocity_box_stats(pitches: DataFrame, accuracy: int = 10000) -> DataFrame:
                                          "upper_whisker", "outliers")
 
 
+def append_daily_feed(spark: SparkSession, data_dir: str, out_dir: str, day: dt.date) -> None:
+    """Append one day's normalised pitches to the daily pitch table (created on first use)."""
+    from dugout.sources import sinks
+    sinks.append_table(daily_pitch_feed(tables.read_pitches(spark, data_dir), tables.read_register(spark, data_dir),
+                                        day), out_dir, partition_by=["YEAR_ID"])
+
+
 # Jobs ------------------------------------------------------------------------------------------
 
 def _pr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -47,3 +47,29 @@ def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SLATE_PAGES)
+
+
+def read_sql(spark: SparkSession, url: str, query: str, properties: dict | None = None,
+             partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+             partitions: int = 8) -> DataFrame:
+    """Any SQL query of a JDBC database as a DataFrame, split into range reads when a column is given."""
+    reader = spark.read.format("jdbc").option("url", url)
+    if partition_column:
+        # Range splitting needs the query as a table expression.
+        reader = (reader.option("dbtable", f"({query}) q").option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper).option("numPartitions", partitions))
+    else:
+        reader = reader.option("query", query)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def union_seasons(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-season frames by column name, filling absent columns with NULL."""
+    if not frames:
+        raise ValueError("no frames to stack")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -92,3 +92,12 @@ def test_sequence_windows_match_plain_windows_across_chunks(spark):
                      F.lag("v", 2).over(w).alias("l2"))
     cols = ["k", "y", "g", "s", "r3", "l2"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_coarse_path_keeps_null_partition_keys(spark):
+    rows = [(None, 1, "a1", 1, 1), (None, 1, "a2", 2, 2), (None, 1, "b1", 1, 3), ("x", 1, "b1", 1, 4)]
+    df = spark.createDataFrame(rows, "k string, y int, g string, s int, v int")
+    got = blocked_running(df, {"r": F.col("v")}, ["k", "y"], ["y", "g"], ["g"], ["s"],
+                          coarse=F.substring("g", 1, 1))
+    vals = sorted((r.k or "", r.g, r.r) for r in got.collect())
+    assert vals == [("", "a1", 1), ("", "a2", 3), ("", "b1", 6), ("x", "b1", 4)]
