@@ -234,11 +234,12 @@ def regression_tree(frame: DataFrame) -> DataFrame:
     return _test_rows(model.transform(test), "fantasypoints", F.col("prediction"))
 
 
-def model_tree(frame: DataFrame, min_leaf: int = 70) -> DataFrame:
+def model_tree(frame: DataFrame, min_leaf: int = 200, depth: int = 1) -> DataFrame:
     """A squared-error tree whose leaves each hold a least-squares fit on the numeric predictors."""
     train, test = _split(frame)
-    tree = DecisionTreeRegressor(labelCol="fantasypoints", maxDepth=2, minInstancesPerNode=min_leaf, maxBins=64,
-                                 seed=SEED, leafCol="leaf")
+    # Few, well-populated leaves keep each leaf's least-squares fit stable.
+    tree = DecisionTreeRegressor(labelCol="fantasypoints", maxDepth=depth, minInstancesPerNode=min_leaf,
+                                 maxBins=64, seed=SEED, leafCol="leaf")
     model = models.fit_pipeline(train, [*_tree_stages(), tree])
     tr = model.transform(train)
     xs = [F.col(c) for c in TREE_NUMERICS]
@@ -255,7 +256,9 @@ def model_tree(frame: DataFrame, min_leaf: int = 70) -> DataFrame:
 
 def random_forest(frame: DataFrame, trees: int = 200) -> DataFrame:
     train, test = _split(frame)
-    rf = RandomForestRegressor(labelCol="fpbin", numTrees=trees, maxBins=64, seed=SEED)
+    # Five rows per leaf and a third of the predictors per split, as regression forests usually default.
+    rf = RandomForestRegressor(labelCol="fpbin", numTrees=trees, maxBins=64, seed=SEED, minInstancesPerNode=5,
+                               maxDepth=12, featureSubsetStrategy="onethird")
     model = models.fit_pipeline(train, [*models.feature_pipeline(TREE_FACTORS, FOREST_NUMERICS), rf])
     return _test_rows(model.transform(test), "fpbin", F.col("prediction"))
 
