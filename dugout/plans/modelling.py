@@ -13,13 +13,13 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.scalars import clamp_negative, safe_div
 from dugout.operators import features, linalg, models
 from dugout.operators.design import build_design
-from dugout.operators.ordered import with_global_lags
+from dugout.operators.ordered import global_index, with_global_lags
 from dugout.plans import batting, exploration
 
 KEY = ["bat_id", "game_id"]
@@ -394,85 +394,105 @@ def cross_validate_tree(frame: DataFrame, k: int = 5) -> DataFrame:
 LOESS_FEATURES = ["rollingpa_10", "rollinghits_10", "woba10", "iso10"]
 
 
-def local_regression(frame: DataFrame, span: float = 0.75, bins: int = 2048) -> DataFrame:
+LOESS_BLOCK = 1024  # held-out points whose coordinates one broadcast (and the Spark driver) holds at a time
+
+
+def local_regression(frame: DataFrame, span: float = 0.75, bins: int = 2048, block: int = LOESS_BLOCK) -> DataFrame:
     """Local-linear tricube-weighted fit at each held-out row over its nearest ``span`` of training rows.
 
-    The held-out day is broadcast to every task (a day's rows). Pass one finds
-    each point's neighbourhood radius from per-task distance histograms; pass
-    two accumulates each point's weighted Gram matrix. No pairs are shuffled.
+    Held-out rows are numbered in Spark and handled in blocks of at most
+    ``block`` points, so only one block's scaled coordinates are ever
+    broadcast, whatever the size of the held-out day. Per block, pass one
+    sums per-task distance histograms by point and reads each point's
+    neighbourhood radius off a running sum of its histogram; pass two sums
+    each point's tricube-weighted Gram matrix, and a grouped pandas function
+    solves every point's local system. No pairs are shuffled and no
+    prediction passes through the driver.
     """
     import pandas as pd
 
     train, test = _split(frame)
     sd = train.agg(*[F.stddev_samp(c).alias(c) for c in LOESS_FEATURES]).first()
     scale = np.array([sd[c] if sd[c] else 1.0 for c in LOESS_FEATURES])
-    pts = test.select(*KEY, "fantasypoints", *LOESS_FEATURES).toPandas()
-    if pts.empty:
+    tr = train.select(*LOESS_FEATURES, "fantasypoints").dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    points = global_index(test.select(*KEY, "fantasypoints", *LOESS_FEATURES), KEY, "__i")
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = tr.agg(F.count(F.lit(1)).alias("n"),
+                   *[(F.max(c) - F.min(c)).alias(c) for c in LOESS_FEATURES]).first()
+    tstats = points.agg(F.count(F.lit(1)).alias("m"),
+                        *[(F.max(c) - F.min(c)).alias(c) for c in LOESS_FEATURES]).first()
+    n, m = stats["n"], tstats["m"]
+    if m == 0 or n == 0:
         return _test_rows(test, "fantasypoints", F.lit(None).cast("double"))
-    P = pts[LOESS_FEATURES].to_numpy(dtype=float) / scale
-    m = len(P)
-    tr = train.select(*LOESS_FEATURES, "fantasypoints").dropna()
-    n = tr.count()
     need = math.ceil(span * n)
-    spark = frame.sparkSession
-    bP = spark.sparkContext.broadcast(P)
-    lim = tr.agg(*[(F.max(c) - F.min(c)).alias(c) for c in LOESS_FEATURES]).first()
-    spans = np.array([lim[c] or 0.0 for c in LOESS_FEATURES]) / scale
-    test_spans = (P.max(axis=0) - P.min(axis=0)) if m else 0.0
+    spans = np.array([stats[c] or 0.0 for c in LOESS_FEATURES]) / scale
+    test_spans = np.array([tstats[c] or 0.0 for c in LOESS_FEATURES]) / scale
     dmax = float(np.sqrt(((spans + test_spans) ** 2).sum())) + 1e-9
+    d = len(LOESS_FEATURES)
+    k = d + 2
+    spark = frame.sparkSession
 
-    def chunks(batches, size=2048):
+    def chunks(batches, size=512):
         for pdf in batches:
             for start in range(0, len(pdf), size):
                 yield pdf.iloc[start:start + size]
 
-    def dist(pdf):
-        X = pdf[LOESS_FEATURES].to_numpy(dtype=float) / scale
-        return np.sqrt(((X[None, :, :] - bP.value[:, None, :]) ** 2).sum(axis=2))  # m x rows
-
-    def hist(batches):
-        acc = np.zeros((m, bins))
-        for pdf in chunks(batches):
-            D = dist(pdf)
-            idx = np.minimum((D / dmax * bins).astype(int), bins - 1)
-            for i in range(m):
-                acc[i] += np.bincount(idx[i], minlength=bins)
-        yield pd.DataFrame({"i": np.repeat(np.arange(m), bins), "b": np.tile(np.arange(bins), m),
-                            "c": acc.ravel()})
-
-    h = tr.mapInPandas(hist, "i long, b long, c double").groupBy("i", "b").agg(F.sum("c").alias("c")).toPandas()
-    H = np.zeros((m, bins))
-    H[h["i"].to_numpy(), h["b"].to_numpy()] = h["c"].to_numpy()
-    cum = np.cumsum(H, axis=1)
-    radius = (np.argmax(cum >= need, axis=1) + 1) * dmax / bins
-    bR = spark.sparkContext.broadcast(radius)
-    k = len(LOESS_FEATURES) + 2
-
-    def grams(batches):
-        acc = np.zeros((m, k, k))
-        for pdf in chunks(batches):
+    def block_predictions(first: int) -> DataFrame:
+        pts = (points.where((F.col("__i") >= first) & (F.col("__i") < first + block))
+               .select("__i", *LOESS_FEATURES).toPandas().sort_values("__i"))
+        ids = pts["__i"].to_numpy(dtype=np.int64)
+        bP = spark.sparkContext.broadcast(pts[LOESS_FEATURES].to_numpy(dtype=float) / scale)
+        size = len(ids)
+
+        def dist(pdf):
             X = pdf[LOESS_FEATURES].to_numpy(dtype=float) / scale
-            y = pdf["fantasypoints"].to_numpy(dtype=float)
-            D = dist(pdf)
-            u = np.clip(D / bR.value[:, None], 0, 1)
-            W = (1 - u ** 3) ** 3
-            for i in range(m):
-                A = np.column_stack([np.ones(len(X)), X - bP.value[i], y])
-                acc[i] += (A * W[i][:, None]).T @ A
-        yield pd.DataFrame({"i": np.repeat(np.arange(m), k * k), "j": np.tile(np.arange(k * k), m),
-                            "v": acc.reshape(m, -1).ravel()})
-
-    g = tr.mapInPandas(grams, "i long, j long, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas()
-    G = np.zeros((m, k * k))
-    G[g["i"].to_numpy(), g["j"].to_numpy()] = g["v"].to_numpy()
-    preds = []
-    for i in range(m):
-        beta, _, _ = linalg.solve_gram(G[i].reshape(k, k))
-        preds.append(float(np.nan_to_num(beta)[0]))
-    out = pts[KEY].copy()
-    out["actual"] = pts["fantasypoints"].astype(float)
-    out["prediction"] = preds
-    return spark.createDataFrame(out, "bat_id string, game_id string, actual double, prediction double")
+            return np.sqrt(((X[None, :, :] - bP.value[:, None, :]) ** 2).sum(axis=2))  # points x rows
+
+        def hist(batches):
+            acc = np.zeros(size * bins)
+            for pdf in chunks(batches):
+                cell = np.minimum((dist(pdf) / dmax * bins).astype(np.int64), bins - 1)
+                acc += np.bincount((cell + np.arange(size)[:, None] * bins).ravel(), minlength=size * bins)
+            hit = np.nonzero(acc)[0]
+            yield pd.DataFrame({"i": ids[hit // bins], "b": hit % bins, "c": acc[hit]})
+
+        counts = tr.mapInPandas(hist, "i long, b long, c double").groupBy("i", "b").agg(F.sum("c").alias("c"))
+        upto = F.sum("c").over(Window.partitionBy("i").orderBy("b").rowsBetween(Window.unboundedPreceding, 0))
+        reach = (counts.withColumn("upto", upto)
+                 .groupBy("i").agg(F.min(F.when(F.col("upto") >= need, F.col("b"))).alias("b")).toPandas())
+        radius = np.full(size, dmax)
+        radius[reach["i"].to_numpy() - first] = (reach["b"].fillna(bins - 1).to_numpy() + 1) * dmax / bins
+        bR = spark.sparkContext.broadcast(radius)
+
+        def grams(batches):
+            acc = np.zeros((size, k * k))
+            for pdf in chunks(batches):
+                X = pdf[LOESS_FEATURES].to_numpy(dtype=float) / scale
+                A = np.column_stack([np.ones(len(X)), X, pdf["fantasypoints"].to_numpy(dtype=float)])
+                W = (1 - np.clip(dist(pdf) / bR.value[:, None], 0, 1) ** 3) ** 3
+                acc += W @ (A[:, :, None] * A[:, None, :]).reshape(len(X), k * k)
+            # Re-centre each Gram on its point: columns become [1, X - p, y].
+            T = np.tile(np.eye(k), (size, 1, 1))
+            T[:, 1:1 + d, 0] = -bP.value
+            G = np.einsum("pab,pbc,pdc->pad", T, acc.reshape(size, k, k), T)
+            yield pd.DataFrame({"i": np.repeat(ids, k * k), "j": np.tile(np.arange(k * k), size),
+                                "v": G.reshape(size, -1).ravel()})
+
+        return tr.mapInPandas(grams, "i long, j long, v double").groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+    def solve(pdf):
+        G = np.zeros(k * k)
+        G[pdf["j"].to_numpy()] = pdf["v"].to_numpy()
+        beta, _, _ = linalg.solve_gram(G.reshape(k, k))
+        return pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "prediction": [float(np.nan_to_num(beta)[0])]})
+
+    blocks = [block_predictions(first) for first in range(0, m, block)]
+    sums = blocks[0]
+    for more in blocks[1:]:
+        sums = sums.unionByName(more)
+    preds = sums.groupBy("i").applyInPandas(solve, "i long, prediction double")
+    out = points.join(preds, points["__i"] == preds["i"], "left")
+    return out.select(*KEY, F.col("fantasypoints").cast("double").alias("actual"), "prediction")
 
 
 # GLM diagnostics ------------------------------------------------------------------------------------

@@ -72,3 +72,44 @@ def test_distribution_tails():
     assert linalg.chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-9)
     assert linalg.f_sf(4.0, 2, 20) == pytest.approx(0.03457, abs=1e-4)
     assert linalg.normal_sf(1.959963984540054) == pytest.approx(0.025, abs=1e-12)
+
+
+def _exact_loess(train, test, features, span):
+    """Local-linear tricube fit at each test row over the nearest ``span`` of training rows, in NumPy."""
+    sd = train[features].std(ddof=1).to_numpy()
+    X, y = train[features].to_numpy(float) / sd, train["fantasypoints"].to_numpy(float)
+    q = int(np.ceil(span * len(X)))
+    out = []
+    for p in test[features].to_numpy(float) / sd:
+        dist = np.sqrt(((X - p) ** 2).sum(axis=1))
+        w = np.sqrt((1 - np.clip(dist / np.sort(dist)[q - 1], 0, 1) ** 3) ** 3)
+        A = np.column_stack([np.ones(len(X)), X - p])
+        out.append(np.linalg.lstsq(A * w[:, None], y * w, rcond=None)[0][0])
+    return np.array(out)
+
+
+def test_local_regression_matches_exact_fit_in_any_block_size(spark):
+    from dugout.plans import modelling
+
+    rng = np.random.default_rng(5)
+    n = 600
+    pdf = __import__("pandas").DataFrame({
+        "bat_id": [f"b{i % 40:03d}" for i in range(n)],
+        "game_id": [f"G{i:05d}" for i in range(n)],
+        "game_key": np.where(np.arange(n) < 560, rng.integers(1, 30, size=n), 30),
+        "rollingpa_10": rng.integers(20, 45, size=n).astype(float),
+        "rollinghits_10": rng.integers(0, 15, size=n).astype(float),
+        "woba10": rng.uniform(0.1, 0.6, size=n),
+        "iso10": rng.uniform(0.0, 0.4, size=n),
+    })
+    pdf["fantasypoints"] = 2 + 8 * pdf.woba10 + 0.3 * pdf.rollinghits_10 + rng.normal(scale=1.0, size=n)
+    frame = spark.createDataFrame(pdf).repartition(5)
+    one = modelling.local_regression(frame).toPandas()
+    many = modelling.local_regression(frame, block=9).toPandas()
+    assert len(one) == len(many) == 40
+    both = one.merge(many, on=["bat_id", "game_id"])
+    assert np.allclose(both.prediction_x, both.prediction_y, atol=1e-9)
+    test = pdf[pdf.game_key == 30].reset_index(drop=True)
+    test["exact"] = _exact_loess(pdf[pdf.game_key < 30], test, modelling.LOESS_FEATURES, 0.75)
+    got = test.merge(one, on=["bat_id", "game_id"])
+    assert np.allclose(got.prediction, got.exact, rtol=1e-2, atol=1e-2)
