@@ -90,11 +90,15 @@ def _tie_groups(scored: DataFrame) -> DataFrame:
 
 
 def _rank_sums(scored: DataFrame) -> dict:
-    g = _tie_groups(scored)
+    # Ranking samples, counts and sums the scores in separate passes; keep the two
+    # narrow columns so the upstream pipeline runs once.
+    yp = scored.select("y", "p").persist(StorageLevel.MEMORY_AND_DISK)
+    g = _tie_groups(yp)
     r = g.agg(F.sum("cnt").alias("n"), F.sum("pos").alias("n1"), F.sum(F.col("rank") * F.col("pos")).alias("rs"),
               F.sum(F.col("rank") * (F.col("pos") - F.col("sum_p"))).alias("rp")).first()
-    s = scored.agg(F.sum(F.when(F.col("y") == 0, -F.col("p"))).alias("s0"),
-                   F.sum(F.when(F.col("y") == 1, 1 - F.col("p"))).alias("s1")).first()
+    s = yp.agg(F.sum(F.when(F.col("y") == 0, -F.col("p"))).alias("s0"),
+               F.sum(F.when(F.col("y") == 1, 1 - F.col("p"))).alias("s1")).first()
+    yp.unpersist()
     return {"n": int(r["n"] or 0), "n1": int(r["n1"] or 0), "rs": r["rs"] or 0.0, "rp": r["rp"] or 0.0,
             "s0": s["s0"] or 0.0, "s1": s["s1"] or 0.0}
 
@@ -142,16 +146,19 @@ def somers_d(scored: DataFrame) -> DataFrame:
 
 def adjacent_concordance_of(pairs: DataFrame, order: list[str]) -> DataFrame:
     """(C - D)/(C + D) over consecutive rows of ``order``; columns ``y`` and ``p``."""
-    lagged = with_global_lags(pairs, order, ["y", "p"], 1)
+    # The global order samples, counts and then lags its input: keep it so it is built once.
+    kept = pairs.select(*order, "y", "p").persist(StorageLevel.MEMORY_AND_DISK)
+    lagged = with_global_lags(kept, order, ["y", "p"], 1)
     dy, dp = F.col("y") - F.col("y_lag1"), F.col("p") - F.col("p_lag1")
     has = F.col("p_lag1").isNotNull()
     conc = has & (dp != 0) & ((dy == 0) | (F.signum(dy) == F.signum(dp)))
     disc = has & (dp != 0) & (dy != 0) & (F.signum(dy) != F.signum(dp))
     s = lagged.agg(F.sum(F.when(conc, 1).otherwise(0)).cast("bigint").alias("concordant"),
-                   F.sum(F.when(disc, 1).otherwise(0)).cast("bigint").alias("discordant"))
-    return s.select("concordant", "discordant",
-                    safe_div(F.col("concordant") - F.col("discordant"),
-                             F.col("concordant") + F.col("discordant")).alias("concordance"))
+                   F.sum(F.when(disc, 1).otherwise(0)).cast("bigint").alias("discordant")).first()
+    kept.unpersist()
+    c, d = int(s["concordant"] or 0), int(s["discordant"] or 0)
+    row = (c, d, (c - d) / (c + d) if c + d else None)
+    return pairs.sparkSession.createDataFrame([row], "concordant bigint, discordant bigint, concordance double")
 
 
 def adjacent_concordance(scored: DataFrame) -> DataFrame:
