@@ -7,8 +7,9 @@ reload touches only its own partitions and readers prune the rest.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -19,6 +20,27 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def create_partitioned_table(spark: SparkSession, name: str, schema: StructType, location: str,
+                             partition_by: tuple[str, ...] = ("year_id",), replace: bool = False) -> None:
+    """Register a typed Parquet table at ``location``, partitioned by season (or the given columns).
+
+    The table is created only if absent; with ``replace`` its catalog entry is
+    dropped and created again. The table is external, so dropping it leaves the
+    files at ``location`` in place.
+    """
+    missing = [c for c in partition_by if c not in schema.fieldNames()]
+    if missing:
+        raise ValueError(f"partition columns not in the schema: {missing}")
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    # Partition columns go last, as Spark lists them.
+    ordered = [f for f in schema.fields if f.name not in partition_by] + \
+        [schema[c] for c in partition_by]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
+
+
 def _existing_partitions(df: DataFrame, path: str, column: str) -> set[str]:
     """Values of ``column`` that already have a partition folder under ``path``."""
     jvm = df.sparkSession._jvm

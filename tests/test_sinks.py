@@ -32,3 +32,23 @@ def test_append_and_delete_where_keeps_null_predicate_rows(spark, tmp_path):
     assert back.count() == 2
     kept = sinks.delete_where(back, F.col("s") == "x")
     assert [r.v for r in kept.collect()] == [2]
+
+
+def test_partitioned_table_is_created_once_and_keeps_its_files(spark, tmp_path):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    schema = StructType([StructField("year_id", IntegerType()), StructField("game_id", StringType()),
+                         StructField("v", IntegerType())])
+    where = str(tmp_path / "seasons")
+    sinks.create_partitioned_table(spark, "season_test", schema, where)
+    table = spark.table("season_test")
+    assert table.columns == ["game_id", "v", "year_id"]
+    sinks.replace_seasons(spark.createDataFrame([("G1", 1, 2020)], "game_id string, v int, year_id int"),
+                          where, [2020])
+    spark.sql("MSCK REPAIR TABLE season_test")
+    sinks.create_partitioned_table(spark, "season_test", schema, where)
+    assert [tuple(r) for r in spark.table("season_test").where("year_id = 2020").collect()] == [("G1", 1, 2020)]
+    sinks.create_partitioned_table(spark, "season_test", schema, where, replace=True)
+    spark.sql("MSCK REPAIR TABLE season_test")
+    assert spark.table("season_test").count() == 1
+    spark.sql("DROP TABLE season_test")

@@ -151,3 +151,20 @@ def test_fill_interpolation_within_sequences(spark):
     assert [r.x_ffill for r in b] == [None, 1.0, 1.0, 1.0, 7.0, 7.0]
     assert [r.x_bfill for r in b] == [1.0, 1.0, 7.0, 7.0, 7.0, None]
     assert [r for r in out if r.k == "c"][0].x_ffill is None
+
+
+def test_fill_expression_and_conform_schema(spark):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from dugout.operators import features
+
+    df = spark.createDataFrame([("a", None, 2.0, "x"), ("b", 5, None, "y")],
+                               "bat_id string, hits int, woba double, extra string")
+    filled = features.fill_expression(df, "woba", F.col("hits") / 10, "woba_filled")
+    assert [r.woba_filled for r in filled.orderBy("bat_id").collect()] == [2.0, 0.5]
+    assert [r.hits for r in features.fill_expression(df, "hits", 0).orderBy("bat_id").collect()] == [0, 5]
+    target = StructType([StructField("bat_id", StringType()), StructField("hits", LongType()),
+                         StructField("barrels", LongType()), StructField("woba", DoubleType())])
+    shaped = features.conform_schema(df, target, zero_fill=("hits", "barrels"))
+    assert [(f.name, f.dataType) for f in shaped.schema] == [(f.name, f.dataType) for f in target]
+    assert [tuple(r) for r in shaped.orderBy("bat_id").collect()] == [("a", 0, 0, 2.0), ("b", 5, 0, None)]
