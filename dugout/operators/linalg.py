@@ -131,13 +131,14 @@ def _working(family: str, eta: Column, y: Column, theta: float) -> tuple[Column,
 
 
 def irls(df: DataFrame, xs: list[Column], y: Column, family: str, theta: float = 10.0, max_iter: int = 50,
-         tol: float = 1e-8) -> dict:
+         tol: float = 1e-8, start: np.ndarray | None = None) -> dict:
     """Maximum-likelihood GLM by iteratively reweighted least squares, one Gram pass per step.
 
     Families: ``binomial`` (logit), ``poisson`` (log), ``gamma`` (log),
     ``negbin`` (log, variance mu + mu^2/theta) and ``gaussian`` (identity).
     The returned ``cov_unscaled`` is the inverse Fisher information at unit
-    dispersion.
+    dispersion. ``start`` (coefficients, intercept first) starts the
+    iterations from that linear predictor instead of from the response.
     """
     if family not in FAMILIES:
         raise ValueError(f"unknown family {family}")
@@ -149,6 +150,8 @@ def irls(df: DataFrame, xs: list[Column], y: Column, family: str, theta: float =
         eta = yd
     else:
         eta = F.log(yd + 0.1)
+    if start is not None and family != "gaussian":
+        eta = linear_score(np.nan_to_num(start), xs)
     beta = None
     it = 0
     for it in range(1, max_iter + 1):

@@ -103,9 +103,9 @@ def logistic_l2(df: DataFrame, xs: list[Column], y: Column, C: float = 1.0, max_
 
 
 def glm(df: DataFrame, terms: list[str], cols: list[Column], y: Column, family: str,
-        theta: float = 10.0, max_iter: int = 50) -> dict:
+        theta: float = 10.0, max_iter: int = 50, start: np.ndarray | None = None) -> dict:
     """IRLS fit with a coefficient table (normal-theory z tests at unit dispersion)."""
-    res = linalg.irls(df, cols, y, family, theta=theta, max_iter=max_iter)
+    res = linalg.irls(df, cols, y, family, theta=theta, max_iter=max_iter, start=start)
     fit = LinearFit(["intercept", *terms], res["beta"], res["cov_unscaled"], res["aliased"],
                     res["gram"][0, 0], float("nan"), float("nan"))
     res["fit"] = fit
@@ -160,7 +160,8 @@ def negbin_estimated(df: DataFrame, terms: list[str], cols: list[Column], y: Col
     theta = theta0
     res = None
     for _ in range(rounds):
-        res = glm(df, terms, cols, y, "negbin", theta=theta)
+        # Each round starts from the last coefficients: same fixed point, a few passes instead of many.
+        res = glm(df, terms, cols, y, "negbin", theta=theta, start=None if res is None else res["beta"])
         eta = linalg.linear_score(res["beta"], cols)
         s, h = _theta_score(df, eta, y, theta)
         # Newton on log(theta): d/dlog = theta * s, d2/dlog2 = theta^2 h + theta s.
@@ -170,7 +171,7 @@ def negbin_estimated(df: DataFrame, terms: list[str], cols: list[Column], y: Col
         theta = float(theta * math.exp(step))
         if abs(step) < 1e-7:
             break
-    res = glm(df, terms, cols, y, "negbin", theta=theta)
+    res = glm(df, terms, cols, y, "negbin", theta=theta, start=res["beta"])
     eta = linalg.linear_score(res["beta"], cols)
     _, h = _theta_score(df, eta, y, theta)
     res["theta"] = theta

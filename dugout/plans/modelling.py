@@ -8,6 +8,9 @@ is the frame's last game day; cross-validation folds come from row position.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import numpy as np
 from pyspark import StorageLevel
@@ -21,8 +24,10 @@ from dugout.operators import features, linalg, models
 from dugout.operators.design import build_design
 from dugout.operators.ordered import global_index, with_global_lags
 from dugout.plans import batting, exploration
+from dugout.session import cut_lineage
 
 KEY = ["bat_id", "game_id"]
+T = TypeVar("T")
 FORM7 = ["woba10", "iso10", "rollingpa_10", "rollinghits_10", "rollingballs_10", "eb10", "temp_park_ct"]
 COUNT_FEATURES = ["rollingballs_10", "rollingpa_10", "rollinghits_10", "eb10", "woba10", "iso10", "temp_park_ct"]
 ROLLING6 = ["rollingballs_10", "rollingpa_10", "rollinghits_10", "eb10", "woba10", "iso10"]
@@ -36,8 +41,21 @@ def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return batting.model_frame_job(spark, data_dir)
 
 
+def in_parallel(tasks: list[Callable[[], T]], workers: int = 5) -> list[T]:
+    """Run independent fits concurrently and return their results in order.
+
+    Each task submits its own Spark jobs; the scheduler interleaves them, so
+    many small iterative fits (folds, base learners) do not wait on each
+    other's job latency. This is what ``CrossValidator(parallelism=...)`` does.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _split(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
-    tagged = exploration.day_holdout(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored once: every fit then starts from a short plan instead of the whole feature pipeline.
+    tagged = cut_lineage(exploration.day_holdout(frame))
     return tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
 
 
@@ -204,15 +222,18 @@ def _choose_depth(train: DataFrame, depths=(0, 2, 4), k: int = 5) -> int:
     """Tree depth with the lowest k-fold error on the training rows (depth 0 = training mean)."""
     folds = train if "fold" in train.columns else features.modulo_folds(train, ["game_key", "bat_id", "game_id"], k)
     folds = folds.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fold_error(depth: int, f: int) -> float:
+        tr, te = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
+        model = models.fit_pipeline(tr, [*_tree_stages(), DecisionTreeRegressor(
+            labelCol="fantasypoints", maxDepth=depth, minInstancesPerNode=7, maxBins=64, seed=SEED)])
+        e = model.transform(te).agg(F.sum((F.col("prediction") - F.col("fantasypoints")) ** 2)).first()[0]
+        return e or 0.0
+
+    errors = in_parallel([lambda d=d, f=f: fold_error(d, f) for d in depths for f in range(k)])
     best, best_err = 0, float("inf")
-    for depth in depths:
-        err = 0.0
-        for f in range(k):
-            tr, te = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
-            model = models.fit_pipeline(tr, [*_tree_stages(), DecisionTreeRegressor(
-                labelCol="fantasypoints", maxDepth=depth, minInstancesPerNode=7, maxBins=64, seed=SEED)])
-            e = model.transform(te).agg(F.sum((F.col("prediction") - F.col("fantasypoints")) ** 2)).first()[0]
-            err += e or 0.0
+    for i, depth in enumerate(depths):
+        err = sum(errors[i * k:(i + 1) * k])
         if err < best_err - 1e-12:
             best, best_err = depth, err
     folds.unpersist()
@@ -312,25 +333,30 @@ def neural_net(frame: DataFrame) -> DataFrame:
 def _base_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Scores of the four base learners (forest, boosting, GLM, network) on ``test``."""
     train = train.withColumn("fpbin", F.col("fpbin").cast("double"))
-    rf = models.fit_pipeline(train, [*models.feature_pipeline(TREE_FACTORS, TREE_NUMERICS),
-                                     RandomForestRegressor(labelCol="fpbin", numTrees=200, maxBins=64, seed=SEED,
-                                                           predictionCol="rf")])
-    gbm = models.fit_pipeline(train, [*_tree_stages(), _gbm().setPredictionCol("gbm")])
-    nn = _nn_pipeline(train)
+    rf, gbm, nn, glm_score = in_parallel([
+        lambda: models.fit_pipeline(train, [*models.feature_pipeline(TREE_FACTORS, TREE_NUMERICS),
+                                            RandomForestRegressor(labelCol="fpbin", numTrees=200, maxBins=64,
+                                                                  seed=SEED, predictionCol="rf")]),
+        lambda: models.fit_pipeline(train, [*_tree_stages(), _gbm().setPredictionCol("gbm")]),
+        lambda: _nn_pipeline(train),
+        lambda: _glm_learner(train, test),
+    ])
     scored = rf.transform(test).select(*KEY, "rf")
     scored = scored.join(gbm.transform(test).select(*KEY, "gbm"), KEY)
     scored = scored.join(nn.transform(test).select(*KEY, models.probability_of_one().alias("nn")), KEY)
-    glm_scores = test.select(*KEY, _glm_learner(train, test).alias("glm"))
+    glm_scores = test.select(*KEY, glm_score.alias("glm"))
     return scored.join(glm_scores, KEY)
 
 
 def out_of_fold_predictions(frame: DataFrame, k: int = 5) -> DataFrame:
-    folds = exploration.modulo_folds(frame, k).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for f in range(k):
+    folds = cut_lineage(exploration.modulo_folds(frame, k))
+
+    def fold_predictions(f: int) -> DataFrame:
         tr, te = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
         preds = _base_predictions(tr, te)
-        parts.append(te.select(*KEY, "fold", F.col("fpbin").cast("double").alias("actual")).join(preds, KEY))
+        return te.select(*KEY, "fold", F.col("fpbin").cast("double").alias("actual")).join(preds, KEY)
+
+    parts = in_parallel([lambda f=f: fold_predictions(f) for f in range(k)])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -338,10 +364,13 @@ def out_of_fold_predictions(frame: DataFrame, k: int = 5) -> DataFrame:
 
 
 def stacked_ensemble(frame: DataFrame) -> DataFrame:
-    oof = out_of_fold_predictions(frame).persist(StorageLevel.MEMORY_AND_DISK)
-    meta = models.ols(oof, ["rf", "gbm", "glm", "nn"], "actual")
     train, test = _split(frame)
-    base = _base_predictions(train, test)
+
+    def meta_fit():
+        oof = out_of_fold_predictions(frame).persist(StorageLevel.MEMORY_AND_DISK)
+        return models.ols(oof, ["rf", "gbm", "glm", "nn"], "actual")
+
+    meta, base = in_parallel([meta_fit, lambda: _base_predictions(train, test)])
     ens = models.predict_linear(meta, [F.col(c) for c in ("rf", "gbm", "glm", "nn")])
     return test.select(*KEY, F.col("fpbin").cast("double").alias("actual")).join(base, KEY).select(
         *KEY, "actual", "rf", "gbm", "glm", "nn", ens.alias("ensemble"))
@@ -376,7 +405,7 @@ def holdout_model_report(frame: DataFrame) -> DataFrame:
 
 
 def cross_validate_tree(frame: DataFrame, k: int = 5) -> DataFrame:
-    folds = exploration.modulo_folds(frame, k).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = cut_lineage(exploration.modulo_folds(frame, k))
     depth = _choose_depth(folds)
     rows = []
     for f in range(k):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on for good physical plans; none is needed for
 # correct results.
@@ -47,3 +47,25 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
         base = spark.conf.get("spark.sql.warehouse.dir")
     base = base.rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` on shared storage and continue from the stored copy.
+
+    Iterative fits and fold loops reuse one frame many times; a stored copy
+    keeps their plans short (a long lineage is re-analysed on every join and
+    union) and survives lost executors. The copy is a reliable checkpoint in
+    the cluster's checkpoint folder (``spark.checkpoint.dir``); without one, a
+    Parquet table under ``shared_work_dir``.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if base:
+            sc.setCheckpointDir(base)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = shared_work_dir(spark, "stored-frame")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
