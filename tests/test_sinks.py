@@ -52,3 +52,15 @@ def test_partitioned_table_is_created_once_and_keeps_its_files(spark, tmp_path):
     spark.sql("MSCK REPAIR TABLE season_test")
     assert spark.table("season_test").count() == 1
     spark.sql("DROP TABLE season_test")
+
+
+def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):
+    from pyspark.sql import Window
+
+    from dugout.session import cut_lineage
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], "k string, v int")
+    ran = df.withColumn("run", F.sum("v").over(Window.partitionBy("k").orderBy("v")))
+    stored = cut_lineage(ran)
+    assert sorted(tuple(r) for r in stored.collect()) == [("a", 1, 1), ("a", 2, 3), ("b", 5, 5)]
+    assert "Window" not in stored._jdf.queryExecution().optimizedPlan().toString()
