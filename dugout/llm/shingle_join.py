@@ -30,7 +30,7 @@ from dugout.llm.components import connected_components
 from dugout.session import cut_lineage
 
 MISS = 1e-8
-BAND_ROWS = 6
+BAND_ROWS = 5
 # Documents on each side of a block of the product.
 BLOCK = 1500
 
@@ -83,17 +83,13 @@ def _band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
     """One key per band: a hash of the minima of ``BAND_ROWS`` random orders of the shingles."""
     if not len(shingles):
         return np.zeros(0, np.int64)
-    rng = np.random.default_rng(5)
-    factors = rng.integers(1, 1 << 32, bands * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
-    low, high = shingles.astype(np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
-    minima = np.empty(len(factors), np.uint64)
-    for i, factor in enumerate(factors):
-        h = low * factor
-        h ^= h >> np.uint32(15)
-        h += high
-        h *= np.uint32(0x85EBCA6B)
-        minima[i] = h.min()
-    rows = minima.reshape(bands, BAND_ROWS)
+    factors = np.random.default_rng(5).integers(1, 1 << 32, bands * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
+    minima = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    # The shingles are hashes already, so a product with an odd factor is one more random order of them.
+    for at in range(0, len(shingles), 4096):
+        part = shingles[at:at + 4096].astype(np.uint32)
+        minima = np.minimum(minima, (factors[:, None] * part[None, :]).min(axis=1))
+    rows = minima.astype(np.uint64).reshape(bands, BAND_ROWS)
     keys = np.arange(bands, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
     for k in range(BAND_ROWS):
         keys = _mix(keys + rows[:, k] * _SEEDS[k])
