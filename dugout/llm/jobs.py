@@ -31,7 +31,7 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing passages of earlier documents leaves of every document, as sizes and a digest."""
     kept = suffix_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return kept.select("rest.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:

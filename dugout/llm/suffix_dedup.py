@@ -108,7 +108,9 @@ def deep_shallow_sort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct anchors of every text that is no copy of an earlier one."""
     for batch in batches:
+        batch = batch[batch["copy"].isna()]
         found = [np.unique(anchors(np.frombuffer(data, np.uint8))) if len(data) >= LENGTH else np.zeros(0, np.int64)
                  for data in map(_bytes_of, batch["text"])]
         if found:
@@ -254,25 +256,27 @@ def _cut_spans(whole_characters: bool):
 
 
 def remove_repeated_passages(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
-    """``kept`` (binary), ``n_bytes``, ``n_removed``, ``n_spans`` and ``rest`` of every row.
+    """``doc_id``, ``mark``, ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row.
 
-    ``rest`` is a struct of the row's other columns. NULL text counts as empty.
-    Rows with the same ``doc_id`` never remove each other's text, and a row
-    without a ``doc_id`` keeps all of it. With ``whole_characters`` a character
-    of which only a part repeats is removed whole.
+    NULL text counts as empty. Rows with the same ``doc_id`` never remove each
+    other's text, and a row without a ``doc_id`` keeps all of it. ``mark`` is
+    the hash of the text, which tells apart rows that repeat an id. With
+    ``whole_characters`` a character of which only a part repeats is removed
+    whole.
     """
     keys = ["doc_id", "mark"]
-    # Rows can repeat an id with another text; the text's hash tells them apart.
-    rest = F.struct(*[F.col(c) for c in documents.columns if c != "text"])
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                             rest.alias("rest")).withColumn("mark", F.xxhash64("text")).repartition(*keys)
-    digests = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), F.md5("text").alias("digest"))
+    # A cast that changes nothing would keep Spark from seeing that the exchanges below are the same.
+    doc_id = F.col("doc_id") if dict(documents.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("long").alias("doc_id")
+    rows = documents.select(doc_id, F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumn("mark", F.xxhash64("text"))
+    # Every use below needs the same columns and rows, so Spark moves the texts once and reuses the exchange.
+    texts = rows.where("doc_id IS NOT NULL").repartition(*keys)
+    digests = rows.where("doc_id IS NOT NULL").select(*keys, F.md5("text").alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = cut_lineage(digests.join(first, "digest").where("doc_id > first").select(*keys).distinct())
 
-    fresh = texts.join(copies, keys, "left_anti").where("doc_id IS NOT NULL").select(*keys, "text")
-    shared = (fresh.mapInPandas(_anchor_rows, "anchor long, doc_id long, mark long")
+    flagged = texts.join(copies.withColumn("copy", F.lit(True)), keys, "left")
+    shared = (flagged.mapInPandas(_anchor_rows, "anchor long, doc_id long, mark long")
               .repartition("anchor").sortWithinPartitions("anchor")
               .mapInPandas(_shared_anchors, "anchor long, doc_id long, mark long, hot boolean"))
     wanted = shared.groupBy(*keys).agg(F.collect_set("anchor").alias("anchors"),
@@ -282,15 +286,26 @@ def remove_repeated_passages(documents: DataFrame, whole_characters: bool = Fals
     runs = stretches.repartition("key").sortWithinPartitions("key").mapInPandas(
         _sort_stretches, "doc_id long, mark long, start int, length int")
     spans = runs.groupBy(*keys).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    known = flagged.join(spans, keys, "left")
+    nameless = rows.where("doc_id IS NULL").select(*keys, "text", F.lit(False).alias("copy"),
+                                                   F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
     cut = _cut_spans(whole_characters)("text", F.coalesce("copy", F.lit(False)), "spans")
-    return (texts.join(copies.withColumn("copy", F.lit(True)), keys, "left").join(spans, keys, "left")
-            .select("rest", cut.alias("cut")).select("cut.*", "rest"))
+    return (known.select(*keys, "text", "copy", "spans").unionByName(nameless)
+            .select(*keys, cut.alias("cut")).select(*keys, "cut.*"))
 
 
 def with_passages_cut(documents: DataFrame) -> DataFrame:
     """The documents with all columns and their ``text`` shortened; ``n_chars``, if there, is counted anew."""
-    kept = remove_repeated_passages(documents, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
-    out = {c: F.col("text") if c == "text" else F.col("rest")[c] for c in documents.columns}
+    kept = (remove_repeated_passages(documents, whole_characters=True).where("doc_id IS NOT NULL")
+            .groupBy("doc_id", "mark").agg(F.first("kept").cast("string").alias("__text"))
+            .withColumnsRenamed({"doc_id": "__id", "mark": "__mark"}))
+    # Only the other columns move again; the texts stay where they were cut.
+    others = [c for c in documents.columns if c != "text"]
+    rows = documents.select(*others, F.xxhash64(F.coalesce("text", F.lit(""))).alias("__of"),
+                            F.when(F.col("doc_id").isNull(), F.col("text")).alias("__own"))
+    joined = rows.join(kept, (F.col("doc_id").cast("long") == F.col("__id")) & (F.col("__of") == F.col("__mark")), "left")
+    text = F.coalesce("__text", "__own")
+    out = {c: text if c == "text" else F.col(c) for c in documents.columns}
     if "n_chars" in out:
-        out["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)
-    return kept.select(*[c.alias(name) for name, c in out.items()])
+        out["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
+    return joined.select(*[c.alias(name) for name, c in out.items()])
