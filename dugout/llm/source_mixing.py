@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.words import words_of
+from dugout.llm.words import WHITE_SPACE, words_of
 from dugout.session import cut_lineage
 
 # Labelled documents the classifier learns from, and word features it keeps.
@@ -116,7 +116,7 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) ->
     pull = fit_rates(members, list(targets.values()))
     rated = members.withColumn("rate", _rate(pull))
     # Documents without words have no row yet.
-    keys = known.where(F.size(words_of(F.col("text"))) == 0).select("doc_id", "copy").distinct()
+    keys = known.where(F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE)) == "").select("doc_id", "copy").distinct()
     return rated.unionByName(keys.withColumns({
         "n_tokens": F.lit(0).cast("long"), "posterior": F.lit(None).cast("array<double>"), "rate": F.lit(1.0)}))
 
