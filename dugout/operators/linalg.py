@@ -163,7 +163,9 @@ def irls(df: DataFrame, xs: list[Column], y: Column, family: str, theta: float =
             break
         gram = grams[""]
         new_beta, inv, aliased = solve_gram(gram)
-        if beta is not None and np.nanmax(np.abs(new_beta)) > 1e4:
+        # Coefficients are judged by what they add to the score, whatever the unit of their column.
+        spread = np.sqrt(np.maximum(np.diag(gram)[:-1], 0) / max(gram[0, 0], 1e-300))
+        if beta is not None and np.nanmax(np.abs(new_beta) * spread) > 1e4:
             # Diverging (separated data): keep the last finite step, as a deviance stop would.
             break
         done = beta is not None and np.max(np.abs(np.nan_to_num(new_beta) - np.nan_to_num(beta))) < tol * (

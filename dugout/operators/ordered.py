@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.session import cut_lineage
+
 _AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -127,27 +129,54 @@ def sequence_windows(df: DataFrame, partition_by: list[str], block_by: list[str]
     return out.where(~F.col("__halo")).drop("__chunk", "__halo")
 
 
-def global_index(df: DataFrame, order_cols: list[str | Column], name: str = "_rn",
-                 num_blocks: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in the order of ``order_cols``.
+def _ranged(df: DataFrame, order_cols: list[str | Column], num_blocks: int | None) -> DataFrame:
+    """The rows in blocks that follow the order: ``__blk`` and ``__loc``, the position inside the block.
 
-    Ties get distinct positions in an unspecified order, so pass a total
-    order when positions must be reproducible.
+    Range boundaries come from a sample, so a second run can draw others. The
+    tagged rows are therefore stored once, and everything counted afterwards
+    is counted on that copy.
     """
-    spark = df.sparkSession
-    n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("__mid", mid).withColumns({
+    return cut_lineage(ranged.withColumn("__mid", F.monotonically_increasing_id()).withColumns({
         "__blk": F.shiftright(F.col("__mid"), 33),
-        "__loc": F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)),
-    })
-    counts = tagged.groupBy("__blk").agg(F.count(F.lit(1)).alias("__cnt"))
+        "__loc": F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))}).drop("__mid"))
+
+
+def _block_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
+    """Total weight of all earlier blocks, one row per block."""
+    totals = tagged.groupBy("__blk").agg(F.sum(weight).alias("__sum"))
     # One row per range partition: small by construction, so one task is fine.
     w = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__blk", F.coalesce(F.sum("__cnt").over(w), F.lit(0)).alias("__off"))
-    out = tagged.join(F.broadcast(offsets), on="__blk", how="inner")
-    return out.withColumn(name, F.col("__off") + F.col("__loc")).drop("__mid", "__blk", "__loc", "__off")
+    return F.broadcast(totals.select("__blk", F.coalesce(F.sum("__sum").over(w), F.lit(0)).alias("__off")))
+
+
+def global_index(df: DataFrame, order_cols: list[str | Column], name: str = "_rn",
+                 num_blocks: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in the order of ``order_cols``.
+
+    Ties get distinct positions in an unspecified order, so pass a total
+    order when positions must be reproducible. Rows that tie on all of
+    ``order_cols`` share a task; use ``value_positions`` for columns with few
+    distinct values.
+    """
+    tagged = _ranged(df, order_cols, num_blocks)
+    out = tagged.join(_block_offsets(tagged, F.lit(1)), on="__blk", how="inner")
+    return out.withColumn(name, F.col("__off") + F.col("__loc")).drop("__blk", "__loc", "__off")
+
+
+def value_positions(df: DataFrame, value_cols: list[str], *sums: Column, first: str = "first",
+                    count: str = "cnt") -> DataFrame:
+    """One row per distinct value: its ``count`` and the position of its ``first`` row in the order of values.
+
+    ``sums`` are further aggregates per value. Rows are counted before they
+    are ordered, so a value that a large share of all rows holds is one row.
+    """
+    tagged = _ranged(df.groupBy(*value_cols).agg(F.count(F.lit(1)).alias(count), *sums), value_cols, None)
+    inside = Window.partitionBy("__blk").orderBy("__loc").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(count).over(inside), F.lit(0))
+    out = tagged.withColumn("__before", before).join(_block_offsets(tagged, F.col(count)), on="__blk", how="inner")
+    return out.withColumn(first, F.col("__off") + F.col("__before")).drop("__blk", "__loc", "__off", "__before")
 
 
 def with_global_lags(df: DataFrame, order_cols: list[str | Column], values: list[str], lags: int,

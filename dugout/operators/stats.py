@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.scalars import safe_div
-from dugout.operators.ordered import global_index
+from dugout.operators.ordered import value_positions
 
 
 def _pair_exprs(a: str, b: str, i: int) -> list[Column]:
@@ -37,15 +37,14 @@ def pearson_pairs(df: DataFrame, cols: list[str], name: str = "pearson") -> Data
 def average_ranks(df: DataFrame, key_cols: list[str], cols: list[str]) -> DataFrame:
     """Replace each column by its average rank among that column's non-null values.
 
-    Works on a long form (row key, variable, value): one range-partitioned
-    pass numbers every value, tie groups take the mean position, and a pivot
+    Works on a long form (row key, variable, value): distinct values are
+    counted and ordered, each takes the mean position of its rows, and a pivot
     brings the ranks back to one row per key.
     """
     long = df.select(*key_cols, F.explode(F.array(*[
         F.struct(F.lit(c).alias("var"), F.col(c).cast("double").alias("val")) for c in cols])).alias("kv"))
     long = long.select(*key_cols, "kv.var", "kv.val").where(F.col("val").isNotNull())
-    idx = global_index(long, ["var", "val"], "__pos")
-    ties = idx.groupBy("var", "val").agg(F.avg(F.col("__pos") + 1).alias("rank"))
+    ties = value_positions(long, ["var", "val"]).select("var", "val", (F.col("first") + (F.col("cnt") + 1) / 2).alias("rank"))
     ranked = long.join(ties, ["var", "val"], "inner")
     wide = ranked.groupBy(*key_cols).pivot("var", cols).agg(F.first("rank"))
     return wide

@@ -31,7 +31,7 @@ FORM_ORDER = ["game_key", "game_id", "bat_hand_cd"]
 # The same order split into blocks (one game), rows inside a block, and coarse buckets (one month).
 FORM_BLOCKS = {"block_by": ["year_id", "game_id"], "block_order": ["game_key", "game_id"],
                "row_order": ["bat_hand_cd"]}
-MAX_WIDTH = 10
+DEFAULT_WIDTH = 10
 
 
 def _month() -> Column:
@@ -227,7 +227,7 @@ def matchup_game_dataset(plays: DataFrame, games: DataFrame) -> DataFrame:
                       F.col("r.woba").alias("woba"), F.col("r.iso").alias("iso"))
 
 
-def rolling_form_features(facts: DataFrame, widths: range = range(1, MAX_WIDTH + 1)) -> DataFrame:
+def rolling_form_features(facts: DataFrame, widths: range = range(1, DEFAULT_WIDTH + 1)) -> DataFrame:
     """Counters summed over each batter's previous n game rows against a pitcher hand.
 
     Rows of a batter, pitcher hand and season are ordered by game key, game id
@@ -239,9 +239,6 @@ def rolling_form_features(facts: DataFrame, widths: range = range(1, MAX_WIDTH +
     Sequences are processed in bounded chunks (``sequence_windows``), so a
     batter who plays in every game does not land in a single task.
     """
-    if max(widths) > MAX_WIDTH:
-        raise ValueError(f"widths up to {MAX_WIDTH} are supported")
-
     def sums(w) -> dict[str, Column]:
         return {f"rolling{c}_{n}": F.sum(f"game{c}").over(w.rowsBetween(-n, -1))
                 for n in widths for c in ROLLING_COUNTERS}

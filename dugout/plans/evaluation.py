@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.scalars import safe_div
 from dugout.operators import linalg, models
-from dugout.operators.ordered import global_index, with_global_lags
+from dugout.operators.ordered import global_index, value_positions, with_global_lags
 from dugout.plans import batting, modelling
 
 ALPHA = 0.05
@@ -83,10 +83,8 @@ def f_score(scored: DataFrame) -> DataFrame:
 
 def _tie_groups(scored: DataFrame) -> DataFrame:
     """Per distinct score: rows, positives and the average rank (ties share the mean rank)."""
-    idx = global_index(scored.select("y", "p"), ["p"], "__pos")
-    return idx.groupBy("p").agg(F.count(F.lit(1)).alias("cnt"), F.sum("y").alias("pos"),
-                                ((F.min("__pos") + F.max("__pos")) / 2 + 1).alias("rank"),
-                                F.sum("p").alias("sum_p"))
+    values = value_positions(scored.select("y", "p"), ["p"], F.sum("y").alias("pos"), F.sum("p").alias("sum_p"))
+    return values.withColumn("rank", F.col("first") + (F.col("cnt") + 1) / 2)
 
 
 def _rank_sums(scored: DataFrame) -> dict:
@@ -299,13 +297,13 @@ def residual_normality(frame: DataFrame) -> DataFrame:
 
 def _exact_median(df: DataFrame, col: str) -> float | None:
     vals = df.select(F.col(col).alias("x")).where(F.col("x").isNotNull())
-    idx = global_index(vals, ["x"], "__pos")
-    n = vals.count()
-    if n == 0:
+    values = value_positions(vals, ["x"])
+    n = values.agg(F.sum("cnt")).first()[0]
+    if not n:
         return None
-    lo, hi = (n - 1) // 2, n // 2
-    r = idx.where(F.col("__pos").isin(lo, hi)).agg(F.avg("x")).first()[0]
-    return float(r)
+    holds = lambda at: F.max(F.when((F.col("first") <= at) & (at < F.col("first") + F.col("cnt")), F.col("x")))
+    lo, hi = values.agg(holds(F.lit((n - 1) // 2)), holds(F.lit(n // 2))).first()
+    return (lo + hi) / 2
 
 
 def variance_tests(frame: DataFrame) -> DataFrame:

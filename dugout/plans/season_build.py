@@ -119,7 +119,7 @@ def steal_candidates(plays: DataFrame) -> DataFrame:
 
 def stolen_bases(plays: DataFrame) -> DataFrame:
     """Stolen-base points per game, runner and pitcher hand (3 per distinct candidate)."""
-    cands = steal_candidates(plays.where(F.col("event_cd") == codes.EVENT_STOLEN_BASE).distinct())
+    cands = steal_candidates(plays.where(F.col("event_cd") == codes.EVENT_STOLEN_BASE))
     out = cands.groupBy("game_id", "base_stl_id", "pit_hand_cd").agg(
         (F.count(F.lit(1)) * 3).cast("bigint").alias("stolen_base_points"))
     return out.select("game_id", game_date("game_id").alias("game_date"), "base_stl_id",
@@ -137,14 +137,15 @@ def build_seasons(spark: SparkSession, data_dir: str, out_dir: str, years: list[
     if years is not None:
         plays = plays.where(F.col("year_id").isin(list(years)))
         games = games.where(F.col("year_id").isin(list(years)))
-    abl = at_bat_level(plays, games)
-    gml = game_matchup_level(at_bat_level(plays, games, with_season=False))
-    sb = stolen_bases(plays).withColumn("year_id", F.year("game_date"))
-    paths = {}
-    for name, df in [("at_bat_level", abl), ("game_matchup_level", gml), ("stolen_bases", sb)]:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        sinks.replace_seasons(df, path, years, season_col="year_id")
-        paths[name] = path
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("at_bat_level", "game_matchup_level", "stolen_bases")}
+    sinks.replace_seasons(at_bat_level(plays, games), paths["at_bat_level"], years, season_col="year_id")
+    # The matchup table is reduced from the stored at-bat table instead of building that one twice.
+    at_bats = spark.read.parquet(paths["at_bat_level"])
+    if years is not None:
+        at_bats = at_bats.where(F.col("year_id").isin(list(years)))
+    sinks.replace_seasons(game_matchup_level(at_bats), paths["game_matchup_level"], years, season_col="year_id")
+    steals = stolen_bases(plays).withColumn("year_id", F.year("game_date"))
+    sinks.replace_seasons(steals, paths["stolen_bases"], years, season_col="year_id")
     return paths
 
 

@@ -32,6 +32,11 @@ def _dec(c: Column, scale: int, precision: int = 5) -> Column:
     return F.round(c, scale).cast(f"decimal({precision},{scale})")
 
 
+def _mean(c: Column | str) -> Column:
+    """Average of decimals: exact, so it rounds half up at a tie and does not depend on the order of rows."""
+    return F.avg((F.col(c) if isinstance(c, str) else c).cast("decimal(18,6)"))
+
+
 def _contact(p: DataFrame) -> dict[str, Column]:
     """Per-pitch contact indicators; a NULL speed or angle never counts."""
     in_play = F.col("type") == "X"
@@ -80,13 +85,13 @@ def tracking_batter_game(pitches: DataFrame, register: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("pitch_number").isNotNull(), F.col("at_bat_number"))).alias("pa"),
         F.sum("c_in_play").alias("in_play"),
         F.sum("c_batted").alias("batted_balls"),
-        F.avg(_in_play("launch_speed")).alias("avg_ls"),
+        _mean(_in_play("launch_speed")).alias("avg_ls"),
         F.max(_in_play("launch_speed")).alias("max_ls"),
-        F.avg(_in_play("launch_angle")).alias("avg_la"),
+        _mean(_in_play("launch_angle")).alias("avg_la"),
         F.sum("c_barrel").alias("barrels"), F.sum("c_hard").alias("hard_hit"), F.sum("c_sweet").alias("sweet_spot"),
-        F.avg(_in_play("estimated_ba_using_speedangle")).alias("xba"),
-        F.avg(_in_play("estimated_woba_using_speedangle")).alias("xwoba"),
-        F.avg(_in_play("estimated_slg_using_speedangle")).alias("xslg"),
+        _mean(_in_play("estimated_ba_using_speedangle")).alias("xba"),
+        _mean(_in_play("estimated_woba_using_speedangle")).alias("xwoba"),
+        _mean(_in_play("estimated_slg_using_speedangle")).alias("xslg"),
         F.min_by("player_name", named).alias("batter_name"),
     ).where(F.col("in_play") > 0)
     ids = game_numbers(dp)
@@ -121,13 +126,13 @@ def tracking_pitcher_game(pitches: DataFrame, register: DataFrame) -> DataFrame:
         F.count("release_speed").alias("pitches"),
         F.count_distinct("batter").alias("batters_faced"),
         F.sum("c_batted").alias("batted"),
-        F.avg("release_speed").alias("avg_rs"), F.max("release_speed").alias("max_rs"),
-        F.avg("release_spin_rate").alias("avg_spin"),
-        F.avg(_in_play("launch_speed")).alias("avg_ls"), F.max(_in_play("launch_speed")).alias("max_ls"),
-        F.avg(_in_play("launch_angle")).alias("avg_la"),
+        _mean("release_speed").alias("avg_rs"), F.max("release_speed").alias("max_rs"),
+        _mean("release_spin_rate").alias("avg_spin"),
+        _mean(_in_play("launch_speed")).alias("avg_ls"), F.max(_in_play("launch_speed")).alias("max_ls"),
+        _mean(_in_play("launch_angle")).alias("avg_la"),
         F.sum("c_barrel").alias("barrels"), F.sum("c_hard").alias("hard"),
-        F.avg(_in_play("estimated_ba_using_speedangle")).alias("xba"),
-        F.avg(_in_play("estimated_woba_using_speedangle")).alias("xwoba"),
+        _mean(_in_play("estimated_ba_using_speedangle")).alias("xba"),
+        _mean(_in_play("estimated_woba_using_speedangle")).alias("xwoba"),
         F.min_by("player_name", named).alias("pitcher_name"))
     ids = game_numbers(dp)
     lookup = _lookup(register).withColumnRenamed("key_mlbam", "pitcher").withColumnRenamed("key_retro", "pit_id")
@@ -221,7 +226,7 @@ def daily_velocity_series(pitches: DataFrame) -> DataFrame:
     """Mean, minimum and maximum release speed per game date (line-chart series)."""
     dp = distinct_pitches(pitches).where(F.col("release_speed").isNotNull())
     return dp.groupBy("game_date").agg(
-        F.avg("release_speed").alias("mean_speed"), F.min("release_speed").alias("min_speed"),
+        _mean("release_speed").alias("mean_speed"), F.min("release_speed").alias("min_speed"),
         F.max("release_speed").alias("max_speed"), F.count(F.lit(1)).alias("pitches"))
 
 
@@ -240,7 +245,8 @@ def velocity_box_stats(pitches: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = q.withColumns({"lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                        "hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     rs = F.col("release_speed")
-    w = v.join(q.select("game_year", "lo", "hi"), "game_year").groupBy("game_year").agg(
+    # One row per season.
+    w = v.join(F.broadcast(q.select("game_year", "lo", "hi")), "game_year").groupBy("game_year").agg(
         F.min(F.when(rs >= F.col("lo"), rs)).alias("lower_whisker"),
         F.max(F.when(rs <= F.col("hi"), rs)).alias("upper_whisker"),
         F.sum(F.when((rs < F.col("lo")) | (rs > F.col("hi")), 1).otherwise(0)).cast("bigint").alias("outliers"))

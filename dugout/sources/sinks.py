@@ -69,7 +69,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list | Non
     if stale:
         df = df.persist(StorageLevel.DISK_ONLY)
         present = {str(r[0]) for r in df.select(column).distinct().collect()}
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing gathers each value in few tasks of even size, so a partition gets few files.
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
     if stale:
         empty = df.limit(0).drop(column)

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dugout.operators.ordered import blocked_running, global_index, with_global_lags
+from dugout.operators.ordered import blocked_running, global_index, value_positions, with_global_lags
 
 
 def _skewed_rows(n=3000, seed=1):
@@ -101,3 +101,20 @@ def test_coarse_path_keeps_null_partition_keys(spark):
                           coarse=F.substring("g", 1, 1))
     vals = sorted((r.k or "", r.g, r.r) for r in got.collect())
     assert vals == [("", "a1", 1), ("", "a2", 3), ("", "b1", 6), ("x", "b1", 4)]
+
+
+def test_positions_are_exact_beyond_the_range_sample(spark):
+    """Many rows with another column and heavy ties: range boundaries then differ between runs."""
+    n = 400_000
+    df = spark.range(n).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.xxhash64("id") % 1000).alias("x"),
+                               F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    idx = global_index(df, ["x", "id"], "pos", num_blocks=16)
+    r = idx.agg(F.count_distinct("pos").alias("d"), F.min("pos").alias("lo"), F.max("pos").alias("hi")).first()
+    assert (r.d, r.lo, r.hi) == (n, 0, n - 1)
+    assert idx.orderBy("pos").select("x", "id").limit(2000).collect() == df.orderBy("x", "id").select("x", "id").limit(2000).collect()
+
+
+def test_value_positions_count_before_they_order(spark):
+    df = spark.createDataFrame([(x,) for x in [2.0, 0.0, 0.0, 1.0, 0.0, 2.0, None]], "x double")
+    rows = {r.x: (r.cnt, r.first) for r in value_positions(df, ["x"]).select("x", "cnt", "first").collect()}
+    assert rows == {None: (1, 0), 0.0: (3, 1), 1.0: (1, 4), 2.0: (2, 5)}
