@@ -13,8 +13,8 @@ from dugout.llm import decontamination, jobs, quality_ledger, shingle_join, sour
 from dugout.session import shared_work_dir
 from dugout.sources.tables import read_table
 
-# After filtering, the mixture only has to hold down toxic text.
-MIXTURE = {"good": 0.97, "toxic": 0.03}
+# After filtering, the mixture only has to halve the share of toxic text.
+MIXTURE = {"good": 1.0, "toxic": 0.5}
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def mix_domains(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
     """Documents with the rate at which to use them; those with rate 0 go."""
     labelled = jobs.with_domains(documents, read_table(spark, data_dir, "labels")).withColumn(
         "domain", F.when(F.col("domain") == "toxic", "toxic").otherwise("good"))
-    return source_mixing.with_rates(documents, labelled, MIXTURE).where("rate > 0")
+    return source_mixing.with_rates(documents, labelled, MIXTURE, relative=True).where("rate > 0")
 
 
 STAGES = [

@@ -49,13 +49,19 @@ def learn_domains(labelled: DataFrame, domains: list[str], max_labelled: int = M
     prior = {d: float(np.log((sizes.get(d, 0) + 1) / (total + len(domains)))) for d in domains}
     counts = cut_lineage(_features(sample, "domain").groupBy("feature").agg(
         *[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)], F.count(F.lit(1)).alias("n"))
-        .where("n >= 5"))
+        .where("n >= 20"))
     sums = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in [*[f"n{i}" for i in range(len(domains))], "n"]]).first()
     # How much likelier the feature is in the domain than overall, drawn towards no difference when it is rare.
-    evidence = [F.ln((F.col(f"n{i}") + 5 * F.col("n") / max(sums[-1], 1)) / (sums[i] + 5) / (F.col("n") / max(sums[-1], 1)))
-                for i in range(len(domains))]
+    share = F.col("n") / max(sums[-1], 1)
+    evidence = [F.ln((F.col(f"n{i}") + 5 * share) / (sums[i] + 5) / share) for i in range(len(domains))]
+    # Common words differ a little between any two samples, and over a long text that would add up. Only
+    # features count whose frequency in some domain is clearly another one, in size and beyond chance.
+    clear = F.lit(False)
+    for i, e in enumerate(evidence):
+        expected = sums[i] * share
+        clear = clear | ((F.abs(e) >= 1) & (F.pow(F.col(f"n{i}") - expected, 2) >= 25 * expected))
     said = sum((F.col(f"n{i}") * F.abs(e) for i, e in enumerate(evidence)), F.lit(0.0))
-    return (counts.orderBy(said.desc(), "feature").limit(MAX_FEATURES)
+    return (counts.where(clear).orderBy(said.desc(), "feature").limit(MAX_FEATURES)
             .select("feature", *[e.alias(f"e{i}") for i, e in enumerate(evidence)])), prior
 
 
@@ -77,9 +83,11 @@ def _rate(pull: np.ndarray) -> Column:
     return F.greatest(F.lit(0.0), 1 - sum((F.get("posterior", F.lit(i)) * float(p) for i, p in enumerate(pull)), F.lit(0.0)))
 
 
-def fit_rates(members: DataFrame, weights: list[float]) -> np.ndarray:
+def fit_rates(members: DataFrame, weights: list[float], relative: bool = False) -> np.ndarray:
     """The ``pull`` whose rates bring the expected domain tokens nearest to the target weights.
 
+    With ``relative`` the weights are factors on the share each domain has now.
+
     Every step projects the rates onto nonnegative values, sums the expected
     tokens of each domain over all documents and moves against the gradient,
     scaled by the curvature over the documents in use.
@@ -93,8 +101,11 @@ def fit_rates(members: DataFrame, weights: list[float]) -> np.ndarray:
                           *[F.coalesce(F.sum(used * a * b), F.lit(0.0)) for a in p for b in p]).first()
         if not row[0]:
             break
-        target = np.array(weights) / sum(weights) * row[0]
-        gradient = np.array(row[1:k + 1]) - target
+        tokens = np.array(row[1:k + 1])
+        if target is None:
+            target = np.array(weights) * (tokens if relative else 1.0)
+            target *= row[0] / target.sum()
+        gradient = tokens - target
         if np.abs(gradient).max() <= TOLERANCE * row[0]:
             break
         curvature = np.array(row[k + 1:]).reshape(k, k) + np.eye(k) * 1e-6 * row[0]
@@ -102,10 +113,11 @@ def fit_rates(members: DataFrame, weights: list[float]) -> np.ndarray:
     return pull
 
 
-def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], relative: bool = False) -> DataFrame:
     """``doc_id``, ``copy``, ``n_tokens``, ``posterior`` and ``rate`` of every document.
 
-    ``targets`` maps each domain to its share of tokens. ``copy`` is the hash
+    ``targets`` maps each domain to its share of tokens, or with ``relative``
+    to a factor on the share it has now. ``copy`` is the hash
     of the text and tells apart rows that repeat an id. Documents without words
     have no tokens and get rate 1. With no labelled rows, posteriors are equal
     for all documents and so are the rates.
@@ -113,7 +125,7 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) ->
     evidence, prior = learn_domains(labelled, list(targets))
     known = documents.select("doc_id", "text").withColumn("copy", F.xxhash64("text"))
     members = cut_lineage(domain_posteriors(known, cut_lineage(evidence), prior))
-    pull = fit_rates(members, list(targets.values()))
+    pull = fit_rates(members, list(targets.values()), relative)
     rated = members.withColumn("rate", _rate(pull))
     # Documents without words have no row yet.
     keys = known.where(F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE)) == "").select("doc_id", "copy").distinct()
@@ -121,9 +133,9 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) ->
         "n_tokens": F.lit(0).cast("long"), "posterior": F.lit(None).cast("array<double>"), "rate": F.lit(1.0)}))
 
 
-def with_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def with_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], relative: bool = False) -> DataFrame:
     """The documents with all columns and their ``rate``; rows without a ``doc_id`` get rate 1."""
-    rates = mix(documents, labelled, targets).select(
+    rates = mix(documents, labelled, targets, relative).select(
         F.col("doc_id").alias("__id"), F.col("copy").alias("__copy"), F.col("rate").alias("__rate")).distinct()
     joined = documents.join(rates, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__copy")), "left")
     return joined.select(*[documents[c] for c in documents.columns if c != "rate"], F.coalesce("__rate", F.lit(1.0)).alias("rate"))

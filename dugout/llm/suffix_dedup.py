@@ -255,14 +255,15 @@ def _cut_spans(whole_characters: bool):
     return cut
 
 
-def remove_repeated_passages(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, whole_characters: bool = False, with_nameless: bool = True) -> DataFrame:
     """``doc_id``, ``mark``, ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row.
 
     NULL text counts as empty. Rows with the same ``doc_id`` never remove each
     other's text, and a row without a ``doc_id`` keeps all of it. ``mark`` is
     the hash of the text, which tells apart rows that repeat an id. With
     ``whole_characters`` a character of which only a part repeats is removed
-    whole.
+    whole. Without ``with_nameless`` rows without a ``doc_id`` are left out and
+    the result stays partitioned by ``doc_id`` and ``mark``.
     """
     keys = ["doc_id", "mark"]
     # A cast that changes nothing would keep Spark from seeing that the exchanges below are the same.
@@ -287,16 +288,17 @@ def remove_repeated_passages(documents: DataFrame, whole_characters: bool = Fals
         _sort_stretches, "doc_id long, mark long, start int, length int")
     spans = runs.groupBy(*keys).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     known = flagged.join(spans, keys, "left")
-    nameless = rows.where("doc_id IS NULL").select(*keys, "text", F.lit(False).alias("copy"),
-                                                   F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    known = known.select(*keys, "text", "copy", "spans")
+    if with_nameless:
+        known = known.unionByName(rows.where("doc_id IS NULL").select(
+            *keys, "text", F.lit(False).alias("copy"), F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
     cut = _cut_spans(whole_characters)("text", F.coalesce("copy", F.lit(False)), "spans")
-    return (known.select(*keys, "text", "copy", "spans").unionByName(nameless)
-            .select(*keys, cut.alias("cut")).select(*keys, "cut.*"))
+    return known.select(*keys, cut.alias("cut")).select(*keys, "cut.*")
 
 
 def with_passages_cut(documents: DataFrame) -> DataFrame:
     """The documents with all columns and their ``text`` shortened; ``n_chars``, if there, is counted anew."""
-    kept = (remove_repeated_passages(documents, whole_characters=True).where("doc_id IS NOT NULL")
+    kept = (remove_repeated_passages(documents, whole_characters=True, with_nameless=False)
             .groupBy("doc_id", "mark").agg(F.first("kept").cast("string").alias("__text"))
             .withColumnsRenamed({"doc_id": "__id", "mark": "__mark"}))
     # Only the other columns move again; the texts stay where they were cut.
