@@ -96,10 +96,12 @@ def _variations(rng: random.Random, background: list[str], per_notice: int = 40)
 
 def train(documents: DataFrame, max_background: int = MAX_BACKGROUND, steps: int = 300) -> LicenceModel:
     """Fit the classifier; ordinary paragraphs come from at most ``max_background`` documents."""
-    rows = (documents.select("text").where(F.length("text") > 0).orderBy(F.xxhash64("text")).limit(max_background)
-            .select(F.substring("text", 1, 400).alias("text")).collect())
+    # One paragraph of each chosen document, picked by the text's hash before anything is sorted.
+    lines, mark = F.split("text", "\n"), F.xxhash64("text")
+    rows = (documents.where(F.length("text") > 0).select(mark.alias("mark"), F.get(lines, F.pmod(mark, F.size(lines)).cast("int")).alias("line"))
+            .orderBy("mark").limit(max_background).select("line").collect())
     model = LicenceModel(list(NOTICES), {}, np.zeros((0, len(NOTICES) + 1)), np.zeros(len(NOTICES) + 1))
-    ordinary = sorted({line for r in rows for line in r["text"].split("\n") if line and not model.anchor.search(line)})
+    ordinary = sorted({r["line"] for r in rows if r["line"] and not model.anchor.search(r["line"])})
     rng = random.Random(7)
     rng.shuffle(ordinary)
     half = len(ordinary) // 2

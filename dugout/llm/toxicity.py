@@ -117,7 +117,7 @@ def learn(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Grammar:
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), 0))
     starts = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(
         *[F.left(w, F.lit(n)) for n in STEM_LENGTHS]))))
-    least = max(3, n_toxic // 60)
+    least = max(3, n_toxic // 100)
     counts = (sample.select("toxic", F.explode(starts).alias("stem")).groupBy("stem")
               .agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
               .where((F.col("t") >= least) & (F.col("t") / n_toxic > 50 * F.col("c") / n_clean))
