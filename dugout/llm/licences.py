@@ -96,10 +96,12 @@ def _variations(rng: random.Random, background: list[str], per_notice: int = 40)
 
 def train(documents: DataFrame, max_background: int = MAX_BACKGROUND, steps: int = 300) -> LicenceModel:
     """Fit the classifier; ordinary paragraphs come from at most ``max_background`` documents."""
-    # One paragraph of each chosen document, picked by the text's hash before anything is sorted.
+    # The texts with the lowest hashes, about as many as wanted, and one paragraph of each; copies count once.
     lines, mark = F.split("text", "\n"), F.xxhash64("text")
-    rows = (documents.where(F.length("text") > 0).select(mark.alias("mark"), F.get(lines, F.pmod(mark, F.size(lines)).cast("int")).alias("line"))
-            .orderBy("mark").limit(max_background).select("line").collect())
+    share = min(1.0, max_background / max(1, documents.count()))
+    rows = (documents.where((F.length("text") > 0) & (mark <= min(int((share - 0.5) * 2 ** 64), 2 ** 63 - 1)))
+            .select(mark.alias("mark"), F.get(lines, F.pmod(mark, F.size(lines)).cast("int")).alias("line"))
+            .groupBy("mark").agg(F.first("line").alias("line")).orderBy("mark").limit(max_background).select("line").collect())
     model = LicenceModel(list(NOTICES), {}, np.zeros((0, len(NOTICES) + 1)), np.zeros(len(NOTICES) + 1))
     ordinary = sorted({r["line"] for r in rows if r["line"] and not model.anchor.search(r["line"])})
     rng = random.Random(7)
