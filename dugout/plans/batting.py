@@ -123,6 +123,28 @@ def pitcher_game_points(plays: DataFrame, games: DataFrame) -> DataFrame:
                     "bat_hand_cd", "pit_hand_cd", "pitchingpoints"))
 
 
+def game_fantasy_totals(plays: DataFrame) -> DataFrame:
+    """Every player's batting, pitching and steal points per game; each stealing runner earns 3.
+
+    Each play lists the points of all its players, so plays move once, by game.
+    """
+    def earned(player: str, batting=0.0, pitching=0.0, steals=0.0) -> Column:
+        parts = {"batting_points": batting, "pitching_points": pitching, "steal_points": steals}
+        # Tenths of points add up exactly as decimals.
+        return F.struct(F.col(player).alias("player_id"), *[
+            (c if isinstance(c, Column) else F.lit(c)).cast("decimal(12,1)").alias(n) for n, c in parts.items()])
+
+    bat = scoring.batting_points(scoring.FEATURE_RULES, rbi_ct=F.coalesce("rbi_ct", F.lit(0)))
+    runners = [F.when(is_set(f"run{n}_sb_fl"), earned(f"base{n}_run_id", steals=3.0)) for n in (1, 2, 3)]
+    credits = F.array(earned("bat_id", batting=bat), earned("pit_id", pitching=scoring.pitching_points()), *runners)
+    rows = plays.repartition("game_id").distinct().select("game_id", F.inline(credits)).where("player_id IS NOT NULL")
+    parts = ["batting_points", "pitching_points", "steal_points"]
+    sums = rows.groupBy("game_id", "player_id").agg(*[F.sum(c).alias(c) for c in parts])
+    total = F.col(parts[0]) + F.col(parts[1]) + F.col(parts[2])
+    return sums.select("game_id", "player_id", *[F.col(c).cast("double").alias(c) for c in parts],
+                       total.cast("double").alias("total_points"))
+
+
 def season_running(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Running season totals per batter in chronological order, ties sharing a value.
 
@@ -327,6 +349,10 @@ def pitcher_game_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pitcher_game_points(*_plays_games(spark, data_dir))
 
 
+def game_fantasy_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return game_fantasy_totals(tables.read_plays(spark, data_dir))
+
+
 def steal_points_r_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return steal_points_r(tables.read_plays(spark, data_dir))
 

@@ -5,7 +5,7 @@ data, samples and splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.scalars import hot_cold, temp_bucket
@@ -57,6 +57,28 @@ def stadium_points_summary(facts: DataFrame) -> DataFrame:
         F.min("fantasypoints").alias("min_points"))
 
 
+def summary_by_category(df: DataFrame, categories: dict[str, Column], value: str) -> DataFrame:
+    """Value counts of every category with a summary of ``value``; NULL is a value of its own.
+
+    One pass: each row is counted once per category.
+    """
+    pairs = F.array(*[F.struct(F.lit(n).alias("category"), c.cast("string").alias("value"))
+                      for n, c in categories.items()])
+    v = F.col("__v")
+    return (df.select(F.inline(pairs), F.col(value).cast("double").alias("__v")).groupBy("category", "value")
+            .agg(F.count(F.lit(1)).alias("frequency"), F.sum(v).alias("sum_points"), F.avg(v).alias("mean_points"),
+                 F.median(v).alias("median_points"), F.max(v).alias("max_points"), F.min(v).alias("min_points")))
+
+
+def points_by_category(facts: DataFrame) -> DataFrame:
+    """Points by every categorical column of the batter-game facts; unknown weather codes count as NULL."""
+    plain = ["stadium", "bat_lineup_id", "bat_home_id", "bat_hand_cd", "pit_hand_cd"]
+    codes = ["wind_direction_park_cd", "precip_park_cd", "sky_park_cd"]
+    return summary_by_category(facts, {
+        **{c: F.col(c) for c in plain}, "temp_bucket": temp_bucket(F.nullif(F.col("temp_park_ct"), F.lit(0))),
+        **{c: F.nullif(F.col(c), F.lit("0")) for c in codes}}, "fantasypoints")
+
+
 def stadium_temperature_heatmap(facts: DataFrame) -> DataFrame:
     """Mean points by stadium (rows) and temperature bucket (columns t20..t90, t_null)."""
     f = facts.withColumn("temp_bucket", temp_bucket("temp_park_ct"))
@@ -207,6 +229,10 @@ def stadium_points_summary_job(spark, data_dir):
     return stadium_points_summary(_facts(spark, data_dir))
 
 
+def points_by_category_job(spark, data_dir):
+    return points_by_category(_facts(spark, data_dir))
+
+
 def stadium_temperature_heatmap_job(spark, data_dir):
     return stadium_temperature_heatmap(_facts(spark, data_dir))
 

@@ -14,13 +14,13 @@ from typing import TypeVar
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.scalars import clamp_negative, safe_div
-from dugout.operators import features, linalg, models
+from dugout.operators import linalg, models, trees
 from dugout.operators.design import build_design
 from dugout.operators.ordered import global_index, with_global_lags
 from dugout.plans import batting, exploration
@@ -38,7 +38,8 @@ SEED = 7
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batting.model_frame_job(spark, data_dir)
+    # Stored once: every pass of a fit then reads the frame, not the raw tables.
+    return cut_lineage(batting.model_frame_job(spark, data_dir))
 
 
 def in_parallel(tasks: list[Callable[[], T]], workers: int = 5) -> list[T]:
@@ -186,14 +187,6 @@ def _test_rows(test: DataFrame, actual: str, prediction) -> DataFrame:
                        .alias("prediction"))
 
 
-def gaussian_glm(frame: DataFrame) -> DataFrame:
-    train, test = _split(frame)
-    d = build_design(train, GAUSSIAN_FORMULA)
-    fit = models.ols(train, d.terms, "fpbin", exprs=d.exprs)
-    test_d = build_design(test, GAUSSIAN_FORMULA, levels=d.levels)
-    return _test_rows(test, "fpbin", linalg.linear_score(fit.beta, [test_d.exprs[t] for t in d.terms]))
-
-
 def negbin_fixed_theta(frame: DataFrame, theta: float = 10.0) -> DataFrame:
     train, test = _split(frame)
     d = build_design(train, NB_FIXED_FORMULA)
@@ -218,70 +211,78 @@ def _tree_stages():
     return models.feature_pipeline(TREE_FACTORS, TREE_NUMERICS)
 
 
-def _choose_depth(train: DataFrame, depths=(0, 2, 4), k: int = 5) -> int:
-    """Tree depth with the lowest k-fold error on the training rows (depth 0 = training mean)."""
-    folds = train if "fold" in train.columns else features.modulo_folds(train, ["game_key", "bat_id", "game_id"], k)
-    folds = folds.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fold_error(depth: int, f: int) -> float:
-        tr, te = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
-        model = models.fit_pipeline(tr, [*_tree_stages(), DecisionTreeRegressor(
-            labelCol="fantasypoints", maxDepth=depth, minInstancesPerNode=7, maxBins=64, seed=SEED)])
-        e = model.transform(te).agg(F.sum((F.col("prediction") - F.col("fantasypoints")) ** 2)).first()[0]
-        return e or 0.0
-
-    errors = in_parallel([lambda d=d, f=f: fold_error(d, f) for d in depths for f in range(k)])
-    best, best_err = 0, float("inf")
-    for i, depth in enumerate(depths):
-        err = sum(errors[i * k:(i + 1) * k])
-        if err < best_err - 1e-12:
-            best, best_err = depth, err
-    folds.unpersist()
-    return best
-
-
-def _fit_tree(train: DataFrame, depth: int | None = None, leaf_col: str | None = None):
-    depth = _choose_depth(train) if depth is None else depth
-    tree = DecisionTreeRegressor(labelCol="fantasypoints", maxDepth=depth, minInstancesPerNode=7, maxBins=64,
-                                 seed=SEED)
-    if leaf_col:
-        tree = tree.setLeafCol(leaf_col)
-    return models.fit_pipeline(train, [*_tree_stages(), tree])
+def _pruned_tree(train: DataFrame, min_leaf: int = 7):
+    """A grown tree and the form of it in which every split saves at least 1% of the squared error."""
+    grown = trees.grow(train, _tree_stages(), "fantasypoints", min_leaf=min_leaf, seed=SEED)
+    return grown, trees.pruning_sequence(trees.node_summaries(grown))[-1]
 
 
 def regression_tree(frame: DataFrame) -> DataFrame:
     train, test = _split(frame)
-    model = _fit_tree(train)
-    return _test_rows(model.transform(test), "fantasypoints", F.col("prediction"))
+    grown, tree = _pruned_tree(train)
+    return _test_rows(grown.transform(test), "fantasypoints", trees.by_leaf(tree.prediction))
+
 
+def model_tree(frame: DataFrame, min_leaf: int = 10 * len(TREE_NUMERICS)) -> DataFrame:
+    """A squared-error tree whose leaves each hold a least-squares fit on the numeric predictors.
 
-def model_tree(frame: DataFrame, min_leaf: int = 200, depth: int = 1) -> DataFrame:
-    """A squared-error tree whose leaves each hold a least-squares fit on the numeric predictors."""
+    A leaf has at least ten training rows per predictor, so its fit is determined.
+    """
     train, test = _split(frame)
-    # Few, well-populated leaves keep each leaf's least-squares fit stable.
-    tree = DecisionTreeRegressor(labelCol="fantasypoints", maxDepth=depth, minInstancesPerNode=min_leaf,
-                                 maxBins=64, seed=SEED, leafCol="leaf")
-    model = models.fit_pipeline(train, [*_tree_stages(), tree])
-    tr = model.transform(train)
+    grown, tree = _pruned_tree(train, min_leaf)
+    # Grown leaves merged by pruning share the number of the first of them.
+    first: dict[tuple, int] = {}
+    merged = {leaf: first.setdefault((tree.prediction[leaf], tree.depth[leaf]), leaf) for leaf in tree.prediction}
     xs = [F.col(c) for c in TREE_NUMERICS]
-    grams = linalg.weighted_gram(tr, xs, F.col("fantasypoints"), group=F.col("leaf"))
-    te = model.transform(test)
-    pred = None
-    for leaf, gram in grams.items():
-        beta, _, _ = linalg.solve_gram(gram)
-        score = linalg.linear_score(beta, xs)
-        cond = F.col("leaf").cast("string") == F.lit(leaf)
-        pred = F.when(cond, score) if pred is None else pred.when(cond, score)
-    return _test_rows(te, "fantasypoints", pred.otherwise(F.col("prediction")))
-
-
-def random_forest(frame: DataFrame, trees: int = 200) -> DataFrame:
-    train, test = _split(frame)
-    # Five rows per leaf and a third of the predictors per split, as regression forests usually default.
-    rf = RandomForestRegressor(labelCol="fpbin", numTrees=trees, maxBins=64, seed=SEED, minInstancesPerNode=5,
-                               maxDepth=12, featureSubsetStrategy="onethird")
-    model = models.fit_pipeline(train, [*models.feature_pipeline(TREE_FACTORS, FOREST_NUMERICS), rf])
-    return _test_rows(model.transform(test), "fpbin", F.col("prediction"))
+    grams = linalg.weighted_gram(grown.transform(train), xs, F.col("fantasypoints"), group=trees.by_leaf(merged))
+    te = grown.transform(test)
+    leaf = trees.by_leaf(merged).cast("string")
+    pred = F.when(F.lit(False), F.lit(None).cast("double"))
+    for name, gram in grams.items():
+        pred = pred.when(leaf == F.lit(name), linalg.linear_score(linalg.solve_gram(gram)[0], xs))
+    return _test_rows(te, "fantasypoints", pred)
+
+
+def tree_complexity_table(dataset: DataFrame, matchup: str = "lr", folds: int = 10) -> DataFrame:
+    """Error of a regression tree of fantasy points by number of splits, for choosing how far to prune.
+
+    One row per tree of the pruning sequence, the root alone first. Errors are
+    shares of the root's; ``cv_error`` comes from trees that never saw the row.
+    """
+    rows = cut_lineage(dataset.where(F.col("matchup") == matchup).select(
+        "fantasypoints", "woba", "iso", F.substring("game_id", 1, 3).alias("home_team"),
+        F.pmod(F.xxhash64("bat_id", "game_id"), F.lit(folds)).alias("fold")).dropna())
+    schema = "splits int, complexity double, rel_error double, cv_error double"
+    stages = models.feature_pipeline(["home_team"], ["woba", "iso"])
+    if rows.isEmpty():
+        return dataset.sparkSession.createDataFrame([], schema)
+
+    def sequence(train: DataFrame, floor: float):
+        grown = trees.grow(train, stages, "fantasypoints", seed=SEED)
+        return grown, trees.pruning_sequence(trees.node_summaries(grown), floor)
+
+    _, whole = sequence(rows, 0.01)
+    steps = trees.complexities(whole)
+    root = whole[0].error
+    # Between two trees of the sequence, their geometric mean stands for the whole range of complexities.
+    typical = [1.0] + [math.sqrt(a * b) for a, b in zip(steps, steps[1:])]
+
+    def fold_errors(f: int) -> list[float]:
+        train, held_out = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
+        if train.isEmpty():
+            return [0.0] * len(whole)
+        grown, pruned = sequence(train, min(typical))
+        savings = trees.complexities(pruned, 0.0)
+        chosen = [next(t for t, c in zip(pruned, savings) if c <= limit) for limit in typical]
+        chosen[0] = pruned[0]
+        scored = grown.transform(held_out)
+        return [e or 0.0 for e in scored.agg(*[
+            F.sum((F.col("fantasypoints") - trees.by_leaf(t.prediction)) ** 2) for t in chosen]).first()]
+
+    errors = np.sum(in_parallel([lambda f=f: fold_errors(f) for f in range(folds)]), axis=0)
+    table = [(t.splits, float(c), t.error / root if root else 1.0, float(e / root) if root else None)
+             for t, c, e in zip(whole, steps, errors)]
+    return dataset.sparkSession.createDataFrame(table, schema)
 
 
 BOOST_FACTORS = ["bat_lineup_id", "temp", "stadium"]
@@ -289,63 +290,73 @@ BOOST_FACTORS = ["bat_lineup_id", "temp", "stadium"]
 
 def boosted_classifier(frame: DataFrame) -> DataFrame:
     train, test = _split(frame)
-    gbt = GBTClassifier(labelCol="fpbin", maxDepth=2, stepSize=0.01, maxIter=100, maxBins=64, seed=SEED)
-    model = models.fit_pipeline(train, [*models.feature_pipeline(BOOST_FACTORS, ROLLING6), gbt])
-    return _test_rows(model.transform(test), "fpbin", models.probability_of_one())
+    scored = trees.boost(train, test, models.feature_pipeline(BOOST_FACTORS, ROLLING6), "fpbin", rounds=100, depth=2,
+                         rate=0.01, bernoulli=True, seed=SEED)
+    return _test_rows(scored.where("held_out"), "fpbin", F.col("prediction"))
+
+
+# Base learners: each takes training and other rows and returns key and prediction of the other rows.
+
+def _forest_scores(train: DataFrame, test: DataFrame, count: int = 200) -> DataFrame:
+    prepared = models.fit_pipeline(train, models.feature_pipeline(TREE_FACTORS, FOREST_NUMERICS))
+    # Five rows per leaf and a third of the predictors per split, as regression forests usually default.
+    forest = RandomForestRegressor(labelCol="fpbin", numTrees=count, maxBins=trees.bins_needed(prepared), seed=SEED,
+                                   minInstancesPerNode=5, maxDepth=12, featureSubsetStrategy="onethird")
+    return forest.fit(prepared.transform(train)).transform(prepared.transform(test))
 
 
-def _gbm(label: str = "fpbin"):
-    return GBTRegressor(labelCol=label, maxIter=200, maxDepth=3, minInstancesPerNode=2, stepSize=0.2, maxBins=64,
-                        seed=SEED)
+def _boosted_scores(train: DataFrame, test: DataFrame) -> DataFrame:
+    return trees.boost(train, test, _tree_stages(), "fpbin", rounds=200, depth=3, rate=0.2, min_leaf=2, seed=SEED)
 
 
-def _glm_learner(train: DataFrame, test: DataFrame):
+def _glm_scores(train: DataFrame, test: DataFrame) -> DataFrame:
     d = build_design(train, GAUSSIAN_FORMULA)
     fit = models.ols(train, d.terms, "fpbin", exprs=d.exprs)
     test_d = build_design(test, GAUSSIAN_FORMULA, levels=d.levels)
-    return linalg.linear_score(fit.beta, [test_d.exprs[t] for t in d.terms])
+    return test.withColumn("prediction", linalg.linear_score(fit.beta, [test_d.exprs[t] for t in d.terms]))
+
 
+def _network_scores(train: DataFrame, test: DataFrame) -> DataFrame:
+    prepared = models.fit_pipeline(train, models.feature_pipeline(TREE_FACTORS, TREE_NUMERICS, one_hot=True,
+                                                                  standardize=True))
+    rows = prepared.transform(train).withColumn("fpbin", F.col("fpbin").cast("double"))
+    width = len(rows.first()["features"])
+    network = MultilayerPerceptronClassifier(labelCol="fpbin", layers=[width, 4, 2], maxIter=40, tol=1e-4, seed=SEED,
+                                             blockSize=128, predictionCol="class")
+    scored = network.fit(rows).transform(prepared.transform(test))
+    return scored.withColumn("prediction", models.probability_of_one())
 
-def _nn_model(train: DataFrame, features: int):
-    return MultilayerPerceptronClassifier(labelCol="fpbin", layers=[features, 4, 2], maxIter=40, tol=1e-4,
-                                          seed=SEED, blockSize=128)
+
+def gaussian_glm(frame: DataFrame) -> DataFrame:
+    return _test_rows(_glm_scores(*_split(frame)), "fpbin", F.col("prediction"))
 
 
-def _nn_pipeline(train: DataFrame):
-    stages = models.feature_pipeline(TREE_FACTORS, TREE_NUMERICS, one_hot=True, standardize=True)
-    prep = models.fit_pipeline(train, stages)
-    width = len(prep.transform(train.limit(1)).first()["features"])
-    return models.fit_pipeline(train, [*stages, _nn_model(train, width)])
+def random_forest(frame: DataFrame) -> DataFrame:
+    return _test_rows(_forest_scores(*_split(frame)), "fpbin", F.col("prediction"))
 
 
 def boosted_regressor(frame: DataFrame) -> DataFrame:
-    train, test = _split(frame)
-    model = models.fit_pipeline(train, [*_tree_stages(), _gbm()])
-    return _test_rows(model.transform(test), "fpbin", F.col("prediction"))
+    """Boosted sum of every frame row; only the rows of split 'train' are learned from."""
+    return _boosted_scores(*_split(frame)).select(
+        *KEY, "split", F.col("fpbin").cast("double").alias("actual"), "prediction")
 
 
 def neural_net(frame: DataFrame) -> DataFrame:
-    train, test = _split(frame)
-    model = _nn_pipeline(train.withColumn("fpbin", F.col("fpbin").cast("double")))
-    return _test_rows(model.transform(test), "fpbin", models.probability_of_one())
+    return _test_rows(_network_scores(*_split(frame)), "fpbin", F.col("prediction"))
 
 
 def _base_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Scores of the four base learners (forest, boosting, GLM, network) on ``test``."""
-    train = train.withColumn("fpbin", F.col("fpbin").cast("double"))
-    rf, gbm, nn, glm_score = in_parallel([
-        lambda: models.fit_pipeline(train, [*models.feature_pipeline(TREE_FACTORS, TREE_NUMERICS),
-                                            RandomForestRegressor(labelCol="fpbin", numTrees=200, maxBins=64,
-                                                                  seed=SEED, predictionCol="rf")]),
-        lambda: models.fit_pipeline(train, [*_tree_stages(), _gbm().setPredictionCol("gbm")]),
-        lambda: _nn_pipeline(train),
-        lambda: _glm_learner(train, test),
+    rf, gbm, glm, nn = in_parallel([
+        lambda: _forest_scores(train, test),
+        lambda: _boosted_scores(train, test).where("held_out"),
+        lambda: _glm_scores(train, test),
+        lambda: _network_scores(train, test),
     ])
-    scored = rf.transform(test).select(*KEY, "rf")
-    scored = scored.join(gbm.transform(test).select(*KEY, "gbm"), KEY)
-    scored = scored.join(nn.transform(test).select(*KEY, models.probability_of_one().alias("nn")), KEY)
-    glm_scores = test.select(*KEY, glm_score.alias("glm"))
-    return scored.join(glm_scores, KEY)
+    out = rf.select(*KEY, F.col("prediction").alias("rf"))
+    for name, scored in (("gbm", gbm), ("glm", glm), ("nn", nn)):
+        out = out.join(scored.select(*KEY, F.col("prediction").alias(name)), KEY)
+    return out
 
 
 def out_of_fold_predictions(frame: DataFrame, k: int = 5) -> DataFrame:
@@ -405,17 +416,17 @@ def holdout_model_report(frame: DataFrame) -> DataFrame:
 
 
 def cross_validate_tree(frame: DataFrame, k: int = 5) -> DataFrame:
+    """Error, depth and leaf count per fold of a tree grown and pruned on the other folds."""
     folds = cut_lineage(exploration.modulo_folds(frame, k))
-    depth = _choose_depth(folds)
-    rows = []
-    for f in range(k):
-        tr, te = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
-        model = _fit_tree(tr, depth=depth)
-        tree = model.stages[-1]
-        r = model.transform(te).agg(F.count(F.lit(1)).alias("n"),
-                                    F.avg((F.col("prediction") - F.col("fantasypoints")) ** 2).alias("mse")).first()
-        rows.append((f, int(r["n"]), r["mse"], int(tree.depth), int((tree.numNodes + 1) // 2)))
-    return frame.sparkSession.createDataFrame(rows, "fold int, rows bigint, mse double, depth int, leaves int")
+
+    def score(f: int) -> tuple:
+        grown, tree = _pruned_tree(folds.where(F.col("fold") != f))
+        miss = trees.by_leaf(tree.prediction) - F.col("fantasypoints")
+        r = grown.transform(folds.where(F.col("fold") == f)).agg(F.count(F.lit(1)), F.avg(miss ** 2)).first()
+        return f, int(r[0]), r[1], max(tree.depth.values()), tree.splits + 1
+
+    return frame.sparkSession.createDataFrame(in_parallel([lambda f=f: score(f) for f in range(k)]),
+                                              "fold int, rows bigint, mse double, depth int, leaves int")
 
 
 # Local regression -----------------------------------------------------------------------------------
@@ -648,5 +659,9 @@ def cross_validate_tree_job(spark, data_dir):
     return cross_validate_tree(_frame(spark, data_dir))
 
 
+def tree_complexity_table_job(spark, data_dir):
+    return tree_complexity_table(batting.matchup_game_dataset_job(spark, data_dir))
+
+
 def glm_diagnostics_job(spark, data_dir):
     return glm_diagnostics(_frame(spark, data_dir))

@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.scalars import play_team_code, safe_div
+from dugout.operators.ordered import sequence_windows
+from dugout.plans.batting import batter_game_facts_job
 from dugout.plans.quality import player_id_lookup
+from dugout.session import cut_lineage
 from dugout.sources import tables
 
 
@@ -157,6 +160,56 @@ def tracking_pitcher_game(pitches: DataFrame, register: DataFrame) -> DataFrame:
         _dec(F.col("xba"), 3).alias("avg_xba_against"), _dec(F.col("xwoba"), 3).alias("avg_xwoba_against"))
 
 
+def source_reconciliation(plays: DataFrame, pitches: DataFrame) -> DataFrame:
+    """Plate appearances per game in both sources, over the seasons that tracking covers.
+
+    Distinct play and at-bat numbers are counted, so repeated rows change nothing.
+    """
+    first = pitches.agg(F.min("game_year").alias("first_year"))  # one row
+    appearance = (F.col("ab_fl") == "T") | F.col("event_cd").isin(14, 15, 16)
+    played = (plays.join(F.broadcast(first), F.col("year_id") >= F.col("first_year")).groupBy("game_id")
+              .agg(F.count_distinct(F.when(appearance, F.col("seq_events"))).alias("play_pa")))
+    tracked = (pitches.groupBy("game_pk").agg(F.count_distinct("at_bat_number").alias("pa"))
+               .join(game_numbers(pitches), "game_pk").groupBy("game_id").agg(F.sum("pa").alias("tracked_pa")))
+    status = (F.when(F.col("tracked_pa").isNull(), "plays_only").when(F.col("play_pa").isNull(), "tracking_only")
+              .otherwise("both"))
+    return played.join(tracked, "game_id", "full").select(
+        "game_id", status.alias("status"), "play_pa", "tracked_pa",
+        (F.col("tracked_pa") - F.col("play_pa")).alias("pa_difference"))
+
+
+CONTACT_COUNTS = ["batted_balls", "barrels", "hard_hit", "sweet_spot"]
+
+
+def contact_form_training(batter_games: DataFrame, facts: DataFrame, width: int = 10) -> DataFrame:
+    """Fantasy points of each tracked batter-game beside the contact quality of the batter's games before it.
+
+    The form covers the previous ``width`` tracked games across seasons, also
+    games without play results; the game itself never counts.
+    """
+    games = cut_lineage(batter_games.select("game_pk", "batter_id", "bat_id", "game_id", "game_date",
+                                            *CONTACT_COUNTS))
+
+    def before(w) -> dict[str, Column]:
+        w = w.rowsBetween(-width, -1)
+        return {f"games{width}": F.count(F.lit(1)).over(w).cast("int"),
+                **{f"{c}{width}": F.sum(c).over(w) for c in CONTACT_COUNTS}}
+
+    form = sequence_windows(games, ["batter_id"], ["game_pk"], ["game_date", "game_pk"], ["game_date"], before,
+                            lookback=width, coarse=F.trunc("game_date", "month"))
+    points = facts.groupBy("bat_id", "game_id").agg(F.sum("fantasypoints").alias("fantasypoints"))
+    balls = F.col(f"batted_balls{width}")
+
+    def rate(c: str) -> Column:
+        return F.when(balls == 0, F.lit(0.0)).otherwise(safe_div(F.col(f"{c}{width}"), balls))
+
+    return form.join(points, ["bat_id", "game_id"]).select(
+        "game_pk", "batter_id", "bat_id", "game_id", "fantasypoints", f"games{width}",
+        *[f"{c}{width}" for c in CONTACT_COUNTS],
+        rate("barrels").alias(f"barrel_rate{width}"), rate("hard_hit").alias(f"hard_hit_rate{width}"),
+        rate("sweet_spot").alias(f"sweet_spot_rate{width}"))
+
+
 def pitches_in_range(pitches: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Landed pitches of an inclusive date range; re-deliveries keep the earliest ``landed_at``."""
     cols = pitches.columns
@@ -275,6 +328,14 @@ def tracking_pitcher_game_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking_pitcher_game(*_pr(spark, data_dir))
 
 
+def source_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_reconciliation(tables.read_plays(spark, data_dir), tables.read_pitches(spark, data_dir))
+
+
+def contact_form_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contact_form_training(tracking_batter_game_job(spark, data_dir), batter_game_facts_job(spark, data_dir))
+
+
 def tracking_load_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p, r = _pr(spark, data_dir)
     return load_summary(tracking_batter_game(p, r), tracking_pitcher_game(p, r))
