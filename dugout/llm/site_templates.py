@@ -37,12 +37,8 @@ _CLOSES = {"p": BLOCKS - {"hr"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt",
 _SCOPE = frozenset("article main section div body td th table ul ol dl aside nav footer header form".split())
 _NAMES = re.compile(r"[^a-z0-9]+")
 
-# A template recurs on at least this many different pages and this share of the host's pages. The share
-# bounds the number of templates per host by a multiple of the subtrees on an average page.
+# A template recurs on at least this many different pages of a host.
 MIN_PAGES = 5
-MIN_SHARE = 0.05
-# Template tables up to this many rows are broadcast; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 500_000
 
 
 class _Node:
@@ -158,28 +154,37 @@ def _containers(node: _Node) -> Iterator[_Node]:
             yield from _containers(child)
 
 
-def find_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``host`` and ``template``, the hash of each subtree that recurs across the host's pages.
+def page_subtrees(pages: DataFrame) -> DataFrame:
+    """The distinct containers of pages with ``host``, ``page`` and ``html``.
 
-    Copies of one page count once, so an article that a site serves at many
-    addresses is no template.
+    ``place`` is the host with the container's hash, ``page`` the given key and
+    ``content`` the hash of the page's main region.
     """
 
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for host, html in zip(batch["host"], batch["html"]):
+            for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
                 region = main_region(html)
                 hashes = {subtree_hash(n) for n in _containers(region)}
                 if hashes:
-                    rows += [(host, h, subtree_hash(region)) for h in hashes]
-            yield pd.DataFrame(rows, columns=["host", "template", "page"])
+                    content = subtree_hash(region)
+                    rows += [(host, h, page, content) for h in hashes]
+            yield pd.DataFrame(rows, columns=["host", "subtree", "page", "content"])
+
+    found = pages.select("host", "page", "html").mapInPandas(subtrees, "host string, subtree long, page long, content long")
+    return found.distinct().select(F.struct("host", "subtree").alias("place"), "page", "content")
+
 
-    host = host_and_path(F.col("url"))[0]
-    seen = pages.select(host.alias("host"), "html").mapInPandas(subtrees, "host string, template long, page long")
-    recurring = seen.distinct().groupBy("host", "template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
-    sizes = pages.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("of"))
-    return recurring.join(sizes, "host").where(F.col("n") >= min_share * F.col("of")).select("host", "template")
+def find_templates(subtrees: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``host`` and ``template``, the hash of each subtree that recurs on the host's pages.
+
+    Copies of one page count once, so an article that a site serves at many
+    addresses is no template. The size of the host does not matter.
+    """
+    different = subtrees.select("place", "content").distinct()
+    recurring = different.groupBy("place").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    return recurring.select("place.host", F.col("place.subtree").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -188,11 +193,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     NULL or empty ``html`` gives an empty text, a NULL ``url`` an empty host.
     Repeated rows are extracted each on their own; other columns are ignored.
     """
-    templates = cut_lineage(find_templates(pages).groupBy("host").agg(F.collect_set("template").alias("templates")))
-    if templates.agg(F.coalesce(F.sum(F.size("templates")), F.lit(0))).first()[0] <= BROADCAST_ROWS:
-        templates = F.broadcast(templates)
-    host = host_and_path(F.col("url"))[0]
-    known = pages.select("page_id", "url", "html", host.alias("host")).join(templates, "host", "left")
+    keyed = pages.select(F.col("page_id").cast("long"), "url", "html", host_and_path(F.col("url"))[0].alias("host"),
+                         F.xxhash64("html").alias("page"))
+    subtrees = cut_lineage(page_subtrees(keyed))
+    # Keys built after the grouping make Spark exchange both sides of a join, so that it can split a key with very many rows.
+    templates = find_templates(subtrees).select(F.struct("host", F.col("template").alias("subtree")).alias("place"))
+    held = (subtrees.join(templates, "place").select("place.host", "page", "place.subtree")
+            .groupBy("host", "page").agg(F.collect_set("subtree").alias("templates"))
+            .select(F.struct("host", "page").alias("key"), "templates"))
+    known = keyed.withColumn("key", F.struct("host", "page")).join(held, "key", "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,6 +209,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                      for html, t in zip(batch["html"], batch["templates"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
-    return (known.select(F.col("page_id").cast("long"), "url", "html", "templates")
+    return (known.select("page_id", "url", "html", "templates")
             .mapInPandas(extract, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

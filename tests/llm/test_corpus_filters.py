@@ -101,6 +101,16 @@ def test_main_text_without_boilerplate(spark):
     assert rows[11].text.endswith("Join our club today")
 
 
+def test_rare_blocks_of_a_large_host_are_templates(spark):
+    promo = "<div><span>Join our club today</span></div>"
+    page = lambda k, extra="": PAGE.format(k=k, extra=extra, open="<article>", close="</article>")
+    # 6 of 206 different pages hold the block, and one of the others is listed 100 times.
+    pages = [(k, "http://a.org/p", page(k, promo if k < 6 else "")) for k in range(206)]
+    pages += [(k, "http://a.org/copy", page(7)) for k in range(206, 306)]
+    rows = site_templates.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert rows.count() == 306 and rows.where("text LIKE '%club%'").count() == 0
+
+
 @pytest.mark.parametrize("edits", [0, 3])
 def test_benchmark_passages_with_edits(spark, edits):
     item = prose(7, 40)
