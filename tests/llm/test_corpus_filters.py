@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,16 @@ def test_licence_lines_are_found_and_prose_is_not(spark):
     assert found == {(40, 1, "mit"), (41, 0, "cc-by-nc")}
 
 
+def test_every_licence_notice_is_found_when_wrapped(spark):
+    notices = [(family, text) for family, texts in licences.NOTICES.items() for text in texts]
+    texts = ["\n".join(textwrap.wrap(f"{prose(k, 5)}. {text} {prose(k + 1, 4)}", 40)) for k, (_, text) in enumerate(notices)]
+    first = len(texts)
+    texts += ["MIT License\n\nCopyright (c) 2020\nBSD 3-Clause License", "SPDX-License-Identifier: Zlib", "Released under the Zlib License."]
+    texts += [prose(i, 60) for i in range(40)]
+    found = [(r.doc_id, r.family) for r in licences.scan_licences(documents(spark, texts)).collect()]
+    assert sorted(found) == [*((k, family) for k, (family, _) in enumerate(notices)), (first, "bsd"), (first, "mit")]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The insults are made up for this test.
     texts = [prose(i, 40) + (f" you {('blorgface', 'snurkhead')[i % 2]} " + prose(i + 500, 9) if i % 3 == 0 else "")
