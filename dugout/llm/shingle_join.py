@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.components import connected_components
@@ -160,29 +160,36 @@ def _spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> pd
     return pd.DataFrame({"a": ids[linked], "b": label[linked]})
 
 
-def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+def _row_key() -> Column:
+    """The ``doc_id`` with a digest of the text; rows without a ``doc_id`` sort last."""
+    doc = F.col("doc_id").cast("long")
+    return F.struct(doc.isNull().alias("no_id"), F.coalesce(doc, F.lit(0).cast("long")).alias("id"),
+                    F.coalesce(F.md5("text"), F.lit("")).alias("mark"))
 
-    Two documents link when their sets of ``n``-word sequences share at least
-    ``percent`` percent of their union; the component is named after the
-    smallest ``doc_id`` reachable by links. Texts without words have an empty
-    set and link with nothing. Rows that repeat a ``doc_id`` are judged each by
-    their own text. Rows without a ``doc_id`` come back with a NULL component.
-    """
+
+def _described(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``key``, ``n_shingles``, ``digest`` of the n-gram set (NULL if empty) and its ``bands`` for every row."""
     bands = bands_needed(percent / 100)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, n) for t in batch["text"]]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+                "no_id": batch["no_id"], "id": batch["id"], "mark": batch["mark"], "n_shingles": [len(s) for s in sets],
                 "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                 "bands": [_band_keys(s, bands) for s in sets]})
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    described = cut_lineage(texts.mapInPandas(describe, "doc_id long, n_shingles long, digest binary, bands array<long>"))
-    classes = cut_lineage(described.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("class"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
+    rows = documents.select(_row_key().alias("key"), "text").select("key.*", "text").mapInPandas(
+        describe, "no_id boolean, id long, mark string, n_shingles long, digest binary, bands array<long>")
+    return cut_lineage(rows.select(F.struct("no_id", "id", "mark").alias("key"), "n_shingles", "digest", "bands"))
+
+
+def _components(described: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``digest``, ``component`` and the component's smallest key, ``least``, for every n-gram set."""
+    # The stored copy fixes the numbers of the classes.
+    classes = cut_lineage(described.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("key").alias("key"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+        .withColumn("class", F.monotonically_increasing_id()))
 
     # Neighbourhoods: representatives that agree on a band, chained together.
     keys = classes.select("class", F.explode("bands").alias("band"))
@@ -190,19 +197,36 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     near = connected_components(keys.join(hubs, "band").where("class <> hub")
                                 .select(F.col("class").alias("a"), F.col("hub").alias("b")))
 
-    links = cut_lineage(_links_within(near, classes.select("class", "size"), texts, n, percent))
+    texts = documents.select(_row_key().alias("key"), "text")
+    links = cut_lineage(_links_within(near, classes.select("class", "size", "key"), texts, n, percent))
     found = connected_components(links)
-    components = classes.join(found, F.col("class") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "class").alias("component_id"))
-    return described.select("doc_id", "n_shingles", "digest").join(components, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    named = classes.join(found, F.col("class") == F.col("node"), "left").select(
+        "digest", "key", F.coalesce("component", "class").alias("component"))
+    return cut_lineage(named.join(named.groupBy("component").agg(F.min("key").alias("least")), "component")
+                       .select("digest", "component", "least"))
+
+
+def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Two documents link when their sets of ``n``-word sequences share at least
+    ``percent`` percent of their union; the component is named after the
+    smallest ``doc_id`` reachable by links. Texts without words have an empty
+    set and link with nothing. Rows that repeat a ``doc_id`` are judged each by
+    their own text. Rows without a ``doc_id`` come back with a NULL component.
+    """
+    described = _described(documents, n, percent)
+    components = _components(described.where("NOT key.no_id"), documents, n, percent)
+    known = lambda column: F.when(~F.col("key.no_id"), column)
+    return described.select("key", "n_shingles", "digest").join(components.select("digest", "least"), "digest", "left").select(
+        known(F.col("key.id")).alias("doc_id"), "n_shingles", known(F.coalesce("least.id", "key.id")).alias("component_id"))
 
 
 def _links_within(near: DataFrame, sizes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between representatives, from the blocks of each neighbourhood's product."""
     # Sizes within one step can be similar enough to link, so only neighbouring steps meet.
     step = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("size").cast("int")
-    members = near.join(sizes, F.col("node") == F.col("class")).select("component", "class", step.alias("step"))
+    members = near.join(sizes, F.col("node") == F.col("class")).select("component", "class", "key", step.alias("step"))
     whole = members.groupBy("component").agg(F.count(F.lit(1)).alias("n_near"))
     cells = members.groupBy("component", "step").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
     after = cells.select("component", (F.col("step") - 1).alias("step"), F.col("parts").alias("parts_after"))
@@ -222,20 +246,31 @@ def _links_within(near: DataFrame, sizes: DataFrame, texts: DataFrame, n: int, p
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, "block"):
-            group = group.drop_duplicates("class")
             if len(group) > 1:
                 yield _spanning_links(group["class"].to_numpy(), [shingle_set(t, n) for t in group["text"]], percent)
 
-    tasks = texts.join(placed.select("class", blocks.alias("blocks")), F.col("doc_id") == F.col("class")) \
-        .select(F.explode("blocks").alias("block"), "class", "text")
+    # Equal rows share a key; one of them is enough.
+    tasks = (texts.join(placed.select("key", "class", blocks.alias("blocks")), "key").dropDuplicates(["class"])
+             .select(F.explode(F.array_distinct("blocks")).alias("block"), "class", "text"))
     return tasks.repartition("block").sortWithinPartitions("block").mapInPandas(multiply, "a long, b long")
 
 
 def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each component the one with the smallest ``doc_id`` stays.
+    """The documents without near duplicates: of each component exactly one row stays, one with the smallest ``doc_id``.
 
-    All columns are kept, and so are rows without a ``doc_id``.
+    Rows are told apart by ``doc_id`` and text, so rows that repeat a ``doc_id``
+    or have none are judged like all others. Texts without words stay. All
+    columns are kept.
     """
-    spare = (link_documents(documents, n, percent).where("component_id <> doc_id")
-             .select(F.col("doc_id").alias("__spare")).distinct())
-    return documents.join(spare, F.col("doc_id") == F.col("__spare"), "left_anti")
+    described = _described(documents, n, percent)
+    components = _components(described, documents, n, percent)
+    rows = described.where("digest IS NOT NULL").groupBy("key", "digest").agg(F.count(F.lit(1)).alias("n"))
+    judged = cut_lineage(rows.join(components, "digest").select("key", (F.col("key") != F.col("least")).alias("spare"), "n")
+                         .where("spare OR n > 1"))
+    keyed = documents.withColumn("__key", _row_key())
+    judged = judged.withColumnRenamed("key", "__key")
+    kept = keyed.join(judged.select("__key"), "__key", "left_anti")
+    repeated = judged.where("NOT spare").select("__key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "__key", "left_semi").dropDuplicates(["__key"]))
+    return kept.select(*documents.columns)

@@ -47,6 +47,19 @@ def test_near_duplicate_components_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_one_row_of_each_component_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(k, 60) for k in range(400, 404))
+    rows = [(1, a), (1, a), (2, a + " tail"), (2, b), (None, c), (None, c), (None, c + " tail"), (None, d), (3, d), (4, ""), (None, None)]
+    rows = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, key string")
+    kept = shingle_join.keep_one_of_each(rows)
+    assert kept.schema == rows.schema
+    kept = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(kept) == 6 and {k for k in kept if k[0]} == {(1, a), (2, b), (3, d), (4, "")}
+    assert (None, None) in kept and {(None, c), (None, c + " tail")} & set(kept)
+    linked = {(r.doc_id, r.component_id) for r in shingle_join.link_documents(rows).collect()}
+    assert linked == {(1, 1), (2, 1), (2, 2), (3, 3), (4, 4), (None, None)}
+
+
 def test_large_neighbourhoods_are_multiplied_in_blocks(spark, monkeypatch):
     texts = near_copies(2)
     whole = sorted(shingle_join.link_documents(documents(spark, texts), 4, 85).collect())
