@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 Q = 12
 EDIT_RATE = 0.05
-# Benchmark items are compared in pieces, so that a part of a long item is found too.
-PIECE = 160
+# Benchmark items are compared in pieces of this many bytes, one every ``STRIDE`` bytes. Any quote of
+# ``PIECE + STRIDE`` bytes holds a whole piece, so it is found wherever it starts.
+PIECE = 80
+STRIDE = 20
+# Hits of one item within this many bytes of a document are one place.
+PLACE = 640
 # Characters of benchmark text sent to the tasks at a time; a larger benchmark takes more blocks.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 _SPACES = bytes(32 if chr(i) in "\t\n\x0b\x0c\r" else i for i in range(256))
 _FOUND = "doc_id long, item_id long, start int, length int, edits int"
 
@@ -60,7 +64,7 @@ class _Pieces:
         for item, text in rows:
             data = _normal(text).strip()
             last = max(len(data) - PIECE, 0)
-            for at in dict.fromkeys([*range(0, last, PIECE // 2), last]):
+            for at in dict.fromkeys([*range(0, last, STRIDE), last]):
                 if len(data) >= 2 * Q:
                     items.append(item)
                     texts.append(data[at:at + PIECE])
@@ -155,7 +159,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for more in found[1:]:
         pieces = pieces.unionByName(more)
     nearest = F.min(F.struct("edits", "start", "length"))
-    return (pieces.groupBy("doc_id", "item_id", (F.col("start") / (4 * PIECE)).cast("int").alias("place"))
+    return (pieces.groupBy("doc_id", "item_id", (F.col("start") / PLACE).cast("int").alias("place"))
             .agg(nearest.alias("n")).select("doc_id", "item_id", "n.start", "n.length", "n.edits"))
 
 

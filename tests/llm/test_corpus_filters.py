@@ -134,3 +134,13 @@ def test_benchmark_passages_with_edits(spark, edits):
     kept = decontamination.without_passages(docs, bench)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 2, 3}
     assert decontamination.without_passages(docs, bench.limit(0)).count() == 4
+
+
+@pytest.mark.parametrize("size", [130, 600])
+def test_quoted_parts_of_benchmark_items_are_found(spark, size):
+    item = prose(20, 200)[:size].strip()
+    quotes = [item[at:at + 100] for at in range(0, len(item) - 99, 7)]
+    docs = documents(spark, [f"{prose(k, 40)} {quote} {prose(k + 1, 40)}" for k, quote in enumerate(quotes, 30)] + [prose(8, 300)])
+    bench = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = {r.doc_id for r in decontamination.find_passages(docs, bench).collect()}
+    assert found == set(range(len(quotes)))
