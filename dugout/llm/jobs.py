@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import (chunk_dedup, decontamination, licences, quality_ledger, shingle_join, site_templates,
-                        source_mixing, suffix_dedup, toxicity, url_language_model)
+from dugout.llm import (chunk_dedup, content_sort, decontamination, licences, quality_ledger, shingle_join, site_templates,
+                        source_divergence, source_mixing, suffix_dedup, toxicity, url_language_model)
 from dugout.sources.tables import read_table
 
 # Share of tokens each kind of text should have in a training mixture.
@@ -71,3 +71,13 @@ def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in all documents."""
     return decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms each overuses."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy that stays for every document, and a digest of its text without white space."""
+    return content_sort.find_copies(read_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
