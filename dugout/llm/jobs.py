@@ -56,9 +56,9 @@ def repeated_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents with the domain their labels put them in."""
+    """``doc_id`` and ``domain`` of the labelled documents; the texts are only read for those that a sample takes."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "rough").when(F.col("quality") == 1, "good")
-    return documents.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
+    return labels.select("doc_id", domain.alias("domain"))
 
 
 def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,25 +6,31 @@ then gets a nonnegative rate (how often it is used) such that the expected
 tokens per domain match the targets. The rates are a least-squares fit by
 projected gradient steps that starts from using every document once.
 
+The steps are taken lazily: a document's rate is its starting rate less the sum
+of all gradients so far, projected onto nonnegative values. So only that sum, one
+number per domain, is kept between steps, and no rates are stored.
+
 Classifier, posteriors and fit are DataFrame aggregations; only a few numbers
 per domain reach the driver.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.stored import stored
 from dugout.llm.words import WHITE_SPACE, words_of
 from dugout.session import cut_lineage
 
-# Labelled documents the classifier learns from, and word features it keeps.
+# Labelled documents the classifier learns from.
 MAX_LABELLED = 20_000
-MAX_FEATURES = 4_000
 # Words of a text are not independent, so their joint evidence is damped.
 DAMPING = 0.5
-STEPS = 40
+STEPS = 200
 TOLERANCE = 1e-6
 
 
@@ -35,15 +41,16 @@ def _features(documents: DataFrame, *keep: str) -> DataFrame:
         "doc_id", "copy", *keep, F.when(end.isin(*"#*$%&|<>!"), end).otherwise(F.lower(F.left("word", F.lit(5)))).alias("feature"))
 
 
-def learn_domains(labelled: DataFrame, domains: list[str], max_labelled: int = MAX_LABELLED) -> tuple[DataFrame, dict[str, float]]:
+def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str],
+                  max_labelled: int = MAX_LABELLED) -> tuple[DataFrame, dict[str, float]]:
     """Evidence of each feature for each domain, and the log prior of the domains.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``domain``. The ``MAX_FEATURES``
-    features that say most about the domain are kept, so the table is small.
+    ``labelled`` has ``doc_id`` and ``domain``. The sample is drawn from it alone, so only the
+    sampled ids move to the texts.
     """
     ids = labelled.where(F.col("domain").isin(*domains)).select("doc_id", "domain").distinct()
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("copy", F.lit(0))
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("copy", F.lit(0))
     sizes = {r["domain"]: r["n"] for r in chosen.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
     prior = {d: float(np.log((sizes.get(d, 0) + 1) / (total + len(domains)))) for d in domains}
@@ -60,16 +67,13 @@ def learn_domains(labelled: DataFrame, domains: list[str], max_labelled: int = M
     for i, e in enumerate(evidence):
         expected = sums[i] * share
         clear = clear | ((F.abs(e) >= 1) & (F.pow(F.col(f"n{i}") - expected, 2) >= 25 * expected))
-    said = sum((F.col(f"n{i}") * F.abs(e) for i, e in enumerate(evidence)), F.lit(0.0))
-    return (counts.where(clear).orderBy(said.desc(), "feature").limit(MAX_FEATURES)
-            .select("feature", *[e.alias(f"e{i}") for i, e in enumerate(evidence)])), prior
+    return stored(counts.where(clear).select("feature", *[e.alias(f"e{i}") for i, e in enumerate(evidence)]), "evidence"), prior
 
 
 def domain_posteriors(documents: DataFrame, evidence: DataFrame, prior: dict[str, float]) -> DataFrame:
     """``doc_id``, ``copy``, ``n_tokens`` and ``posterior`` (an array in the order of ``prior``)."""
     k = len(prior)
-    # The feature table has at most MAX_FEATURES rows.
-    scored = (_features(documents).join(F.broadcast(evidence), "feature", "left").groupBy("doc_id", "copy")
+    scored = (_features(documents).join(evidence, "feature", "left").groupBy("doc_id", "copy")
               .agg(F.count(F.lit(1)).alias("n_tokens"), *[F.coalesce(F.sum(f"e{i}"), F.lit(0.0)).alias(f"e{i}") for i in range(k)]))
     logits = F.array(*[F.lit(p) + DAMPING * F.col(f"e{i}") for i, p in enumerate(prior.values())])
     odds = F.transform("logits", lambda x: F.exp(x - F.array_max("logits")))
@@ -88,43 +92,45 @@ def fit_rates(members: DataFrame, weights: list[float], relative: bool = False)
 
     With ``relative`` the weights are factors on the share each domain has now.
 
-    Every step projects the rates onto nonnegative values, sums the expected
-    tokens of each domain over all documents and moves against the gradient,
-    scaled by the curvature over the documents in use.
+    Every step sums the expected tokens of each domain over all documents and
+    moves against the gradient, scaled once by the curvature over all documents.
+    As documents with rate 0 only lessen the curvature, no step goes too far. The
+    fit ends when the targets are met or, where they cannot be, when the tokens no
+    longer change; a warning tells if neither happens.
     """
-    k, pull = len(weights), np.zeros(len(weights))
-    target = None
+    p = [F.get("posterior", F.lit(i)) for i in range(len(weights))]
+    total = lambda value: F.coalesce(F.sum(F.col("n_tokens") * value), F.lit(0.0))
+    n, *curvature = members.agg(total(F.lit(1.0)), *[total(a * b) for a in p for b in p]).first()
+    pull = np.zeros(len(weights))
+    if not n:
+        return pull
+    scale = np.linalg.pinv(np.array(curvature).reshape(len(weights), -1), rcond=1e-9, hermitian=True)
+    target = last = None
     for _ in range(STEPS):
-        rate, p = _rate(pull), [F.get("posterior", F.lit(i)) for i in range(k)]
-        used = F.when(rate > 0, F.col("n_tokens")).otherwise(0)
-        row = members.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), *[F.coalesce(F.sum(F.col("n_tokens") * rate * a), F.lit(0.0)) for a in p],
-                          *[F.coalesce(F.sum(used * a * b), F.lit(0.0)) for a in p for b in p]).first()
-        if not row[0]:
-            break
-        tokens = np.array(row[1:k + 1])
+        tokens = np.array(members.agg(*[total(_rate(pull) * a) for a in p]).first())
         if target is None:
             target = np.array(weights) * (tokens if relative else 1.0)
-            target *= row[0] / target.sum()
-        gradient = tokens - target
-        if np.abs(gradient).max() <= TOLERANCE * row[0]:
-            break
-        curvature = np.array(row[k + 1:]).reshape(k, k) + np.eye(k) * 1e-6 * row[0]
-        pull = pull + np.linalg.solve(curvature, gradient)
+            target *= n / target.sum()
+        off = np.abs(tokens - target).max()
+        if off <= TOLERANCE * n or last is not None and np.abs(tokens - last).max() <= TOLERANCE * n:
+            return pull
+        last, pull = tokens, pull + scale @ (tokens - target)
+    warnings.warn(f"mixing rates had not settled after {STEPS} steps; the last ones are used", stacklevel=2)
     return pull
 
 
 def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], relative: bool = False) -> DataFrame:
     """``doc_id``, ``copy``, ``n_tokens``, ``posterior`` and ``rate`` of every document.
 
-    ``targets`` maps each domain to its share of tokens, or with ``relative``
+    ``labelled`` has ``doc_id`` and ``domain``. ``targets`` maps each domain to its share of tokens, or with ``relative``
     to a factor on the share it has now. ``copy`` is the hash
     of the text and tells apart rows that repeat an id. Documents without words
     have no tokens and get rate 1. With no labelled rows, posteriors are equal
     for all documents and so are the rates.
     """
-    evidence, prior = learn_domains(labelled, list(targets))
+    evidence, prior = learn_domains(documents, labelled, list(targets))
     known = documents.select("doc_id", "text").withColumn("copy", F.xxhash64("text"))
-    members = cut_lineage(domain_posteriors(known, cut_lineage(evidence), prior))
+    members = cut_lineage(domain_posteriors(known, evidence, prior))
     pull = fit_rates(members, list(targets.values()), relative)
     rated = members.withColumn("rate", _rate(pull))
     # Documents without words have no row yet.
