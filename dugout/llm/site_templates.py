@@ -4,13 +4,14 @@ A page is parsed into a tree and reduced to its main region (``article``,
 ``main`` or the body) without navigation, forms, adverts and the like. What
 remains can still hold pieces of the site's template. Those are found by
 hashing the element subtrees of every page and counting them per host: a
-subtree that recurs across many different pages of a host is deleted.
+subtree that recurs across many different pages of a host is deleted, unless
+that would take most of the page's text, which is then the article itself.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,8 +32,12 @@ BLOCKS = frozenset("""p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd div section article
 CONTAINERS = frozenset("div section ul ol dl table figure header details blockquote".split())
 # Words in class and id names that mark boilerplate.
 BOILERPLATE = frozenset("""ad ads advert adverts advertisement banner promo sponsor sponsored cookie cookies consent
-    notice notices comment comments reply replies disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs
+    notice notices sidebar menu nav navbar navigation breadcrumb breadcrumbs
     footer share sharing social related newsletter subscribe subscription popup modal widget toolbar pagination""".split())
+COMMENTS = frozenset("comment comments reply replies disqus".split())
+# Words that say how a piece is laid out, not what it is.
+LAYOUT = frozenset("""area bar block body bottom box container content group header inner item items left link links list
+    main outer panel right row section site text title top wrap wrapper""".split())
 _CLOSES = {"p": BLOCKS - {"hr"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _SCOPE = frozenset("article main section div body td th table ul ol dl aside nav footer header form".split())
 _NAMES = re.compile(r"[^a-z0-9]+")
@@ -42,12 +47,24 @@ MIN_PAGES = 5
 
 
 class _Node:
-    __slots__ = ("tag", "drop", "children")
+    """An element; ``hash`` and ``size`` (characters of text) cover everything in it that is not dropped."""
+
+    __slots__ = ("tag", "drop", "children", "hash", "size")
 
     def __init__(self, tag: str, drop: bool) -> None:
         self.tag, self.drop, self.children = tag, drop, []
 
 
+def _names_boilerplate(value: str, tag: str) -> bool:
+    """Whether a class or id names only boilerplate, as ``cookie-notice`` does and ``article-notice`` does not."""
+    for name in value.lower().split():
+        words = {w for w in _NAMES.split(name) if w and not w.isdigit()}
+        said = words - LAYOUT or words
+        if said and said <= COMMENTS | BOILERPLATE and (tag not in ("article", "main") or said & COMMENTS):
+            return True
+    return False
+
+
 class _Tree(HTMLParser):
     """A forgiving tree builder: closes what authors leave open and ignores stray end tags."""
 
@@ -59,17 +76,18 @@ class _Tree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
-        for i in range(len(self.stack) - 1, 0, -1):
-            open_tag = self.stack[i].tag
-            if tag in _CLOSES.get(open_tag, ()):
-                del self.stack[i:]
-                break
-            if open_tag in _SCOPE:
-                break
+        if tag in BLOCKS:
+            for i in range(len(self.stack) - 1, 0, -1):
+                open_tag = self.stack[i].tag
+                if tag in _CLOSES.get(open_tag, ()):
+                    del self.stack[i:]
+                    break
+                if open_tag in _SCOPE:
+                    break
         drop = tag in DROPPED
         for name, value in attrs:
-            if name in ("class", "id") and value and not BOILERPLATE.isdisjoint(_NAMES.split(value.lower())):
-                drop = drop or tag not in ("article", "main")
+            if name in ("class", "id") and value:
+                drop = drop or _names_boilerplate(value, tag)
             elif name == "hidden" or name == "role" and value in ("navigation", "banner", "contentinfo", "complementary"):
                 drop = True
         node = _Node(tag, drop)
@@ -94,12 +112,20 @@ class _Tree(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def _find(node: _Node, tag: str) -> list[_Node]:
-    """The outermost elements of a kind that are not inside dropped ones."""
-    out = []
-    for child in node.children:
-        if isinstance(child, _Node) and not child.drop:
-            out += [child] if child.tag == tag else _find(child, tag)
+def _kept(node: _Node) -> list[_Node]:
+    """The child elements that are not dropped, last one first, as a stack wants them."""
+    return [c for c in reversed(node.children) if isinstance(c, _Node) and not c.drop]
+
+
+def _outermost(node: _Node, wanted: Callable[[_Node], bool]) -> list[_Node]:
+    """The outermost elements that are wanted and not inside dropped ones, in page order."""
+    out, stack = [], _kept(node)
+    while stack:
+        child = stack.pop()
+        if wanted(child):
+            out.append(child)
+        else:
+            stack += _kept(child)
     return out
 
 
@@ -109,49 +135,75 @@ def main_region(html: str | None) -> _Node:
     tree.feed(html or "")
     tree.close()
     region = _Node("main", False)
-    region.children = _find(tree.root, "article") or _find(tree.root, "main") or tree.root.children
+    region.children = (_outermost(tree.root, lambda n: n.tag == "article") or _outermost(tree.root, lambda n: n.tag == "main")
+                       or tree.root.children)
     if region.children is tree.root.children:
         region.children = [c for c in region.children if not (isinstance(c, _Node) and c.tag == "header")]
+    _measure(region)
     return region
 
 
-def _blocks(node: _Node, out: list[list[str]], templates: frozenset[int]) -> None:
-    for child in node.children:
-        if isinstance(child, str):
-            out[-1].append(child)
-        elif child.drop or templates and child.tag in CONTAINERS and subtree_hash(child) in templates:
+def _measure(region: _Node) -> None:
+    """Set hash and size of all kept elements, children before their parents."""
+    order, stack = [], [region]
+    while stack:
+        order.append(stack.pop())
+        stack += _kept(order[-1])
+    for node in reversed(order):
+        digest, node.size = xxhash.xxh3_64(f"<{node.tag}>".encode()), 0
+        for child in node.children:
+            if isinstance(child, str):
+                digest.update(child.encode("utf-8", "replace"))
+                node.size += sum(map(len, child.split()))
+            elif not child.drop:
+                digest.update(child.hash.to_bytes(8, "big", signed=True))
+                node.size += child.size
+        node.hash = digest.intdigest() - (1 << 63)
+
+
+def _template_parts(region: _Node, templates: frozenset[int]) -> set[int]:
+    """The recurring subtrees to delete, smallest first, as long as half of the region's text stays."""
+    found = _outermost(region, lambda n: n.tag in CONTAINERS and n.hash in templates) if templates else []
+    gone, parts = 0, set()
+    for node in sorted(found, key=lambda n: n.size):
+        gone += node.size
+        if 2 * gone <= region.size:
+            parts.add(id(node))
+    return parts
+
+
+def region_text(region: _Node, templates: frozenset[int] = frozenset()) -> str:
+    """The region's blocks, one per line, without the site's template."""
+    parts = _template_parts(region, templates)
+    lines: list[list[str]] = [[]]
+    # ``None`` stands for the end of a block.
+    stack: list[_Node | str | None] = region.children[::-1]
+    while stack:
+        item = stack.pop()
+        if item is None:
+            lines.append([])
+        elif isinstance(item, str):
+            lines[-1].append(item)
+        elif item.drop or id(item) in parts:
             continue
-        elif child.tag in BLOCKS:
-            out.append([])
-            _blocks(child, out, templates)
-            out.append([])
+        elif item.tag in BLOCKS:
+            lines.append([])
+            stack += [None, *reversed(item.children)]
         else:
-            out[-1].append(" " if child.tag in ("br", "td", "th") else "")
-            _blocks(child, out, templates)
-
-
-def region_text(node: _Node, templates: frozenset[int] = frozenset()) -> str:
-    """The region's blocks, one per line, without the subtrees whose hash is in ``templates``."""
-    out: list[list[str]] = [[]]
-    _blocks(node, out, templates)
-    return "\n".join(line for parts in out if (line := " ".join("".join(parts).split())))
-
-
-def _content(node: _Node) -> str:
-    return f"<{node.tag}>" + "".join(c if isinstance(c, str) else _content(c) for c in node.children)
-
-
-def subtree_hash(node: _Node) -> int:
-    """Hash of an element with everything below it, as a signed 64-bit number."""
-    return xxhash.xxh3_64_intdigest(_content(node).encode("utf-8", "replace")) - (1 << 63)
-
-
-def _containers(node: _Node) -> Iterator[_Node]:
-    for child in node.children:
-        if isinstance(child, _Node) and not child.drop:
-            if child.tag in CONTAINERS:
-                yield child
-            yield from _containers(child)
+            lines[-1].append(" " if item.tag in ("br", "td", "th") else "")
+            stack += reversed(item.children)
+    return "\n".join(line for words in lines if (line := " ".join("".join(words).split())))
+
+
+def containers(region: _Node) -> set[int]:
+    """Hashes of all containers in the region."""
+    out, stack = set(), _kept(region)
+    while stack:
+        node = stack.pop()
+        if node.tag in CONTAINERS:
+            out.add(node.hash)
+        stack += _kept(node)
+    return out
 
 
 def page_subtrees(pages: DataFrame) -> DataFrame:
@@ -166,10 +218,8 @@ def page_subtrees(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
                 region = main_region(html)
-                hashes = {subtree_hash(n) for n in _containers(region)}
-                if hashes:
-                    content = subtree_hash(region)
-                    rows += [(host, h, page, content) for h in hashes]
+                hashes = containers(region)
+                rows += [(host, h, page, region.hash) for h in hashes]
             yield pd.DataFrame(rows, columns=["host", "subtree", "page", "content"])
 
     found = pages.select("host", "page", "html").mapInPandas(subtrees, "host string, subtree long, page long, content long")
