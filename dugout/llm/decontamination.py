@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +58,16 @@ class _Pieces:
     piece: np.ndarray
     offset: np.ndarray
     maybe: np.ndarray
+    # Items too short to search for, which any text may hold by chance.
+    short: dict[bytes, list[int]]
 
     @classmethod
     def of(cls, rows: list[tuple[int, str | None]]) -> _Pieces:
-        items, texts = [], []
+        items, texts, short = [], [], {}
         for item, text in rows:
             data = _normal(text).strip()
+            if 0 < len(data) < 2 * Q:
+                short.setdefault(data, []).append(item)
             last = max(len(data) - PIECE, 0)
             for at in dict.fromkeys([*range(0, last, STRIDE), last]):
                 if len(data) >= 2 * Q:
@@ -74,7 +79,7 @@ class _Pieces:
         maybe = np.zeros(1 << 22, bool)
         maybe[(flat >> np.uint64(42)).astype(np.int64)] = True
         return cls(items, texts, flat[order], np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
-                   np.concatenate([np.arange(len(g)) for g in grams])[order], maybe)
+                   np.concatenate([np.arange(len(g)) for g in grams])[order], maybe, short)
 
 
 def _budget(size: int) -> int:
@@ -99,6 +104,9 @@ def _edits(piece: bytes, region: bytes, most: int) -> int:
 
 def _passages(data: bytes, pieces: _Pieces) -> Iterator[tuple[int, int, int, int]]:
     """(item, start, length, edits) of each benchmark piece found in the text."""
+    if len(data.strip()) < 2 * Q:
+        yield from ((item, 0, len(data), 0) for item in pieces.short.get(data.strip(), ()))
+        return
     grams = _qgrams(data)
     hits = np.flatnonzero(pieces.maybe[(grams >> np.uint64(42)).astype(np.int64)])
     low = np.searchsorted(pieces.grams, grams[hits], "left")
@@ -129,29 +137,32 @@ def _passages(data: bytes, pieces: _Pieces) -> Iterator[tuple[int, int, int, int
             yield pieces.items[k], start, size, edits
 
 
+def _benchmark_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's pieces in blocks of bounded size, each sent to the tasks."""
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    blocks = max(1, -(-size // BLOCK_CHARS))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(_Pieces.of([tuple(r) for r in rows]))
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in documents: ``doc_id``, ``item_id``, ``start``, ``length`` and ``edits``.
 
     One row per document, item and place (the nearest piece of the item found
     there; offsets count bytes of the lower-cased text). Texts are compared
-    without regard to case and kind of white space. NULL, empty and very short
-    texts on either side match nothing. Items under ``2 * Q`` bytes are not
-    searched, as any text may hold them by chance.
+    without regard to case and kind of white space. NULL and empty texts on
+    either side match nothing. An item under ``2 * Q`` bytes counts only where
+    it is the whole text, as longer texts may hold it by chance.
     """
-    spark = documents.sparkSession
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
-    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = max(1, -(-size // BLOCK_CHARS))
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
     found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(_Pieces.of([tuple(r) for r in rows]))
-
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+    for pieces in _benchmark_blocks(benchmark):
+        def search(batches: Iterator[pd.DataFrame], pieces=pieces) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [(doc, *hit) for doc, text in zip(batch["doc_id"].astype(object), batch["text"])
-                        for hit in _passages(_normal(text), shared.value)]
+                        for hit in _passages(_normal(text), pieces.value)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "length", "edits"])
 
         found.append(texts.mapInPandas(search, _FOUND))
@@ -163,7 +174,22 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             .agg(nearest.alias("n")).select("doc_id", "item_id", "n.start", "n.length", "n.edits"))
 
 
+def _holds_passage(pieces: Broadcast):
+    """Column function: whether a text holds any of the pieces."""
+
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: any(True for _ in _passages(_normal(text), pieces.value))).astype(bool)
+
+    return holds
+
+
 def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns; a NULL ``doc_id`` is kept."""
-    leaks = find_passages(documents, benchmark).select(F.col("doc_id").alias("__leak")).distinct()
-    return documents.join(leaks, F.col("doc_id") == F.col("__leak"), "left_anti")
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Each row is judged by its own text, so rows without a ``doc_id`` or with
+    the same one need no care, and no text moves between tasks.
+    """
+    for pieces in _benchmark_blocks(benchmark):
+        documents = documents.where(~_holds_passage(pieces)(F.coalesce("text", F.lit(""))))
+    return documents
