@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 # Labelled texts used to learn stems and the calibration; the ids with the smallest hashes are taken.
 MAX_LABELLED = 20_000
-MAX_STEMS = 400
 STEM_LENGTHS = range(4, 9)
 
 THREAT = {"kill", "hurt", "destroy", "shoot", "stab", "strangle", "burn", "töten", "vernichten", "matar", "tuer", "frapper"}
@@ -34,10 +33,11 @@ NEGATION = {"not", "no", "never", "nobody", "isn't", "aren't", "don't", "nicht",
 REPORTED = {"said", "says", "wrote", "writes", "claimed", "quoted", "called", "sagte", "schrieb", "disait", "écrit",
             "dijo", "escribió"}
 
-# (state, word class) -> (next state, factor on the clause's weight). Pairs not listed change nothing.
-TARGET_STEPS = {("open", "target"): ("aimed", 1.3)}
-CONTEXT_STEPS = {("plain", "negation"): ("negated", 0.6), ("plain", "reported"): ("reported", 0.7),
-                 ("negated", "reported"): ("reported", 0.7)}
+# Words over which a negation reaches, and within which a threat needs its target.
+SCOPE = 4
+THREAT_WEIGHT = 1.0
+# Factors on an insult after a negation, on a clause with a target, and on one with reported speech.
+NEGATED, AIMED, REPORTED_BY = 0.5, 1.3, 0.7
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
@@ -65,16 +65,29 @@ class Grammar:
         return "other", 0.0
 
     def clause_weight(self, clause: str) -> float:
-        """Weight of a clause after all three transducers."""
-        attack, factor, target, context = 0.0, 1.0, "open", "plain"
+        """Weight of a clause after the insult, threat, target, negation and reported-speech transducers.
+
+        Each is a small state that words open and that later words use: a negation holds for the next ``SCOPE``
+        words, and a threatening verb only counts once a target follows within as many.
+        """
+        attack, negation, threat, threat_factor, aimed, reported = 0.0, 0, 0, 1.0, 1.0, 1.0
         for word in _WORD.findall(clause):
             name, weight = self.word_class(word)
-            if name in ("insult", "threat"):
-                attack += weight
-            target, raised = TARGET_STEPS.get((target, name), (target, 1.0))
-            context, lowered = CONTEXT_STEPS.get((context, name), (context, 1.0))
-            factor *= raised * lowered
-        return attack * factor
+            factor = NEGATED if negation else 1.0
+            negation, threat = max(negation - 1, 0), max(threat - 1, 0)
+            if name == "insult":
+                attack += weight * factor
+            elif name == "negation":
+                negation = SCOPE
+            elif name == "threat":
+                threat, threat_factor = SCOPE, factor
+            elif name == "reported":
+                reported = REPORTED_BY
+            elif name == "target":
+                aimed = AIMED
+                if threat:
+                    attack, threat = attack + THREAT_WEIGHT * threat_factor, 0
+        return attack * aimed * reported
 
     def text_weight(self, text: str | None) -> float:
         """Weight of all clauses in which an insult or threat matches."""
@@ -98,8 +111,8 @@ def _calibrate(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(float(beta[0]), 0.0), float(beta[1])
 
 
-def learn(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Grammar:
-    """Learn insult stems and the calibration from rows with ``doc_id``, ``text`` and ``toxic``.
+def learn(documents: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Grammar:
+    """Learn insult stems and the calibration from documents with labels, ``doc_id`` and ``toxic``.
 
     A stem is the shortest start of a word that occurs in several toxic texts
     and hardly ever in others. At most ``max_labelled`` rows are used. Without
@@ -107,7 +120,7 @@ def learn(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Grammar:
     """
     ids = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn(
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn(
         "toxic", F.col("toxic").cast("int"))
     totals = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
@@ -120,8 +133,7 @@ def learn(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Grammar:
     least = max(3, n_toxic // 100)
     counts = (sample.select("toxic", F.explode(starts).alias("stem")).groupBy("stem")
               .agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
-              .where((F.col("t") >= least) & (F.col("t") / n_toxic > 50 * F.col("c") / n_clean))
-              .orderBy(F.desc("t"), "stem").limit(MAX_STEMS).collect())
+              .where((F.col("t") >= least) & (F.col("t") / n_toxic > 50 * F.col("c") / n_clean)).collect())
     stems: dict[str, float] = {}
     for row in sorted(counts, key=lambda r: (len(r["stem"]), r["stem"])):
         if not any(row["stem"][:n] in stems for n in range(min(STEM_LENGTHS), len(row["stem"]))):
@@ -159,5 +171,5 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def score_with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the labelled documents that are not held out, then score every document."""
     known = labels.where(~is_held_out()).select("doc_id", "toxic")
-    grammar = learn(documents.select("doc_id", "text").join(known, "doc_id"))
+    grammar = learn(documents, known)
     return score_documents(documents, grammar).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import random
 import textwrap
 
@@ -144,3 +145,60 @@ def test_quoted_parts_of_benchmark_items_are_found(spark, size):
     bench = spark.createDataFrame([(5, item)], "item_id long, text string")
     found = {r.doc_id for r in decontamination.find_passages(docs, bench).collect()}
     assert found == set(range(len(quotes)))
+
+
+def pages_frame(spark, bodies, host="http://a.org/p"):
+    return spark.createDataFrame([(k, host, f"<html><body>{b}</body></html>") for k, b in enumerate(bodies)],
+                                 "page_id long, url string, html string")
+
+
+def test_an_article_under_several_titles_keeps_its_text(spark):
+    body = f"<div><section><p>{prose(1, 40)}</p></section><section><p>{prose(2, 40)}</p></section></div>"
+    promo = "<div><span>Join our club</span></div>"
+    rows = site_templates.extract_main_text(pages_frame(
+        spark, [f"<article><h1>Title {k}</h1>{body}{promo}</article>" for k in range(6)])).collect()
+    assert {r.text for r in rows} == {f"Title {k}\n{prose(1, 40)}\n{prose(2, 40)}" for k in range(6)}
+
+
+def test_reader_comments_go_and_named_parts_of_the_article_stay(spark):
+    page = ('<article><h1>T</h1><div class="article-notice-text">Kept</div><div class="cookie-notice box">gone</div></article>'
+            '<article class="comment"><p>me too</p></article><div class="site-footer">gone</div>')
+    assert site_templates.extract_main_text(pages_frame(spark, [page])).first().text == "T\nKept"
+
+
+def test_deeply_nested_and_empty_pages(spark):
+    deep = "<div>" * 5000 + "deep" + "</div>" * 5000
+    rows = site_templates.extract_main_text(pages_frame(spark, [deep, "<b>" * 5000 + "open", ""])).collect()
+    assert sorted((r.page_id, r.text) for r in rows) == [(0, "deep"), (1, "open"), (2, "")]
+    assert site_templates.extract_main_text(pages_frame(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_template_removal_matches_brute_force(spark):
+    """Pages made of paragraphs and boxes; a box on five different pages of a host goes."""
+    rng = random.Random(4)
+    pages = []
+    for k in range(60):
+        boxes = [f"box {rng.randrange(14)}" for _ in range(rng.randrange(4))]
+        pages.append((k, f"http://{'ab'[k % 2]}.org/{k}", prose(rng.randrange(50), 30), boxes))
+    seen = {}
+    for _, url, text, boxes in pages:
+        for box in boxes:
+            seen.setdefault((url[7], box), set()).add((text, tuple(boxes)))
+    expected = {k: "\n".join([text, *[b for b in boxes if len(seen[url[7], b]) < 5]]) for k, url, text, boxes in pages}
+    frame = spark.createDataFrame([(k, url, f"<main><p>{text}</p>{''.join(f'<div>{b}</div>' for b in boxes)}</main>")
+                                   for k, url, text, boxes in pages], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in site_templates.extract_main_text(frame).collect()} == expected
+
+
+def test_benchmark_leaks_are_removed_by_row(spark):
+    item = prose(7, 40)
+    rows = [(None, item, 1), (None, prose(8, 40), 2), (3, "x " + item, 3), (3, prose(9, 40), 4), (4, "Yes ", 5), (5, "yes it is", 6), (6, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, item_id int")
+    bench = spark.createDataFrame([(1, item), (2, "yes")], "item_id long, text string")
+    assert {r.item_id for r in decontamination.without_passages(docs, bench).collect()} == {2, 4, 6, 7}
+
+
+def test_negation_reaches_only_the_next_words_and_threats_need_a_target():
+    grammar = toxicity.Grammar({"blorg": 4.0})
+    assert grammar.text_weight("a blorg is not late") == grammar.text_weight("a blorg")
+    assert grammar.text_weight("burn calories") == 0 < grammar.text_weight("i will burn you")
