@@ -129,6 +129,31 @@ def sequence_windows(df: DataFrame, partition_by: list[str], block_by: list[str]
     return out.where(~F.col("__halo")).drop("__chunk", "__halo")
 
 
+def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str, bucket,
+              found: str = "found") -> DataFrame:
+    """Add the latest row of ``right`` strictly before each row's own time, as the struct ``found`` (NULL if none).
+
+    Rows match on ``by``; ``right`` should hold one row per ``by`` and time. ``bucket`` maps a time column to a coarser
+    one that rises with it. The search runs inside one bucket, and what earlier buckets end with is carried in, so a key
+    that holds a large share of all rows is spread over as many tasks as it has buckets.
+    """
+    keys = [f"__by{i}" for i in range(len(by))]
+    both = [F.col(c).alias(k) for c, k in zip(by, keys)]
+    value = F.struct(*[c for c in right.columns if c not in by])
+    # At equal times the asking row comes first, so it does not see that time.
+    asking = left.select(*both, F.col(left_time).alias("__t"), F.lit(0).alias("__kind"), F.struct("*").alias("__row"))
+    known = right.select(*both, F.col(right_time).alias("__t"), F.lit(1).alias("__kind"), value.alias("__v"))
+    rows = asking.unionByName(known, allowMissingColumns=True).withColumn("__bucket", bucket(F.col("__t")))
+    place = [*keys, "__bucket"]
+    inside = Window.partitionBy(*place).orderBy("__t", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    here = rows.withColumn("__v", F.last("__v", ignorenulls=True).over(inside)).where("__kind = 0")
+    ends = rows.groupBy(*place).agg(F.max_by("__v", F.when(F.col("__kind") == 1, F.col("__t"))).alias("__end"))
+    earlier = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*[F.col(c).alias(f"{c}_r") for c in place], F.last("__end", ignorenulls=True).over(earlier).alias("__carried"))
+    match = [F.col(c).eqNullSafe(F.col(f"{c}_r")) for c in place]
+    return here.join(carried, match, "left").select("__row.*", F.coalesce("__v", "__carried").alias(found))
+
+
 def _ranged(df: DataFrame, order_cols: list[str | Column], num_blocks: int | None) -> DataFrame:
     """The rows in blocks that follow the order: ``__blk`` and ``__loc``, the position inside the block.
 

@@ -75,16 +75,32 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     return out.where(F.col("n") > 0)
 
 
-def binned_trend(df: DataFrame, x_cols: list[str], y: str, bins: int = 20) -> DataFrame:
-    """Smoothed trend of y against each x: mean, count and spread of y per equal-width x bin."""
+def smooth_trend(df: DataFrame, x_cols: list[str], y: str, points: int = 20, reach: float = 0.2, bins: int = 1024) -> DataFrame:
+    """Smoothed trend of y against each x: a local-linear fit at evenly spaced points.
+
+    Each fit weighs the rows within ``reach`` of the feature's range by the tricube of their distance. Rows enter through
+    sums over ``bins`` narrow bins, so they are read once for all points and features, and only the distance is rounded.
+    ``rows`` is the summed weight behind a point. A feature with one value has one point.
+    """
     long = df.select(F.col(y).cast("double").alias("y"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in x_cols])).alias("kv"))
-    long = long.select("y", "kv.feature", "kv.x").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    lim = long.groupBy("feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
-    graded = long.join(F.broadcast(lim), "feature").withColumn("bin", b)
-    return graded.groupBy("feature", "bin").agg(
-        F.avg("x").alias("x_mean"), F.avg("y").alias("y_mean"), F.stddev_samp("y").alias("y_sd"),
-        F.count(F.lit(1)).alias("rows"))
+    long = long.select("y", "kv.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    limits = long.groupBy("feature").agg(F.min("x").alias("lo"), (F.max("x") - F.min("x")).alias("range"))
+    u = F.coalesce(F.try_divide(F.col("x") - F.col("lo"), F.col("range")), F.lit(0.0))
+    # One row per feature.
+    sums = (long.join(F.broadcast(limits), "feature").withColumn("u", u)
+            .groupBy("feature", "lo", "range", F.floor(F.col("u") * bins).alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("u").alias("u"), F.sum("y").alias("y"),
+                 F.sum(F.col("u") ** 2).alias("uu"), F.sum(F.col("u") * F.col("y")).alias("uy")))
+    last = F.when(F.col("range") > 0, points - 1).otherwise(0)
+    near = sums.withColumn("point", F.explode(F.sequence(F.lit(0), last))).withColumn("at", F.col("point") / (points - 1))
+    distance = F.abs(F.col("u") / F.col("n") - F.col("at")) / reach
+    w = F.pow(1 - F.pow(distance, 3), 3)
+    n, at = F.col("n"), F.col("at")
+    moments = {"s0": n, "s1": F.col("u") - at * n, "s2": F.col("uu") - 2 * at * F.col("u") + at * at * n,
+               "t0": F.col("y"), "t1": F.col("uy") - at * F.col("y")}
+    fits = near.where(distance < 1).groupBy("feature", "lo", "range", "at").agg(*[F.sum(w * v).alias(k) for k, v in moments.items()])
+    s0, s1, s2, t0, t1 = (F.col(k) for k in moments)
+    spread = s0 * s2 - s1 * s1
+    line = F.when(spread > 1e-9 * s0 * s0, (s2 * t0 - s1 * t1) / spread).otherwise(t0 / s0)
+    return fits.select("feature", (F.col("lo") + at * F.col("range")).alias("x"), line.alias("trend"), s0.alias("rows"))

@@ -249,6 +249,42 @@ def matchup_game_dataset(plays: DataFrame, games: DataFrame) -> DataFrame:
                       F.col("r.woba").alias("woba"), F.col("r.iso").alias("iso"))
 
 
+def pregame_matchup_training(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """Points per batter, game and hand matchup beside the rates known before that game.
+
+    The rates cover the batter's plays of the same matchup and season in games with a smaller date and game number,
+    so nothing a game holds changes its own rates. The latest season is the test set.
+    """
+    matchup = F.lower(F.concat("bat_hand_cd", "pit_hand_cd"))
+    counted = ["ubb", "ibb", "singles", "doubles", "triples", "hr", "ab", "pa"]
+    totals = (feature_plays(plays, games).withColumn("matchup", matchup).where(F.col("matchup").isin(*MATCHUPS))
+              .groupBy("year_id", "game_id", "game_key", "bat_id", "matchup")
+              .agg(F.sum("fantasypoints").alias("fantasypoints"), *[F.sum(f"f_{c}").alias(f"own_{c}") for c in counted]))
+    sequence = ["year_id", "bat_id", "matchup"]
+    running = blocked_running(totals, {f"all_{c}": F.col(f"own_{c}") for c in counted}, partition_by=sequence,
+                              block_by=["year_id", "game_key"], block_order=["game_key"], row_order=["game_key"],
+                              peers=True, coarse=_month())
+    # The running totals include every game of the same date and number.
+    now = Window.partitionBy(*sequence, "game_key")
+    prior = {c: F.col(f"all_{c}") - F.sum(f"own_{c}").over(now) for c in counted}
+    latest = (plays.select("year_id", "game_id").join(games.select("year_id", "game_id"), ["year_id", "game_id"], "left_semi")
+              .agg(F.max("year_id").alias("latest")))
+    return running.withColumns({f"prior_{c}": v for c, v in prior.items()}).crossJoin(F.broadcast(latest)).select(
+        "year_id", "game_id", "bat_id", "matchup", "fantasypoints", F.col("prior_pa").cast("bigint").alias("prior_pa"),
+        woba(*[F.col(f"prior_{c}") for c in ("ubb", "ibb", "singles", "doubles", "triples", "hr", "pa")]).alias("woba"),
+        iso(*[F.col(f"prior_{c}") for c in ("doubles", "triples", "hr", "ab")]).alias("iso"),
+        F.when(F.col("year_id") == F.col("latest"), "test").otherwise("train").alias("split"))
+
+
+def write_pregame_sets(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the training and the test set as two tables and return their paths."""
+    rows = pregame_matchup_training(tables.read_plays(spark, data_dir), tables.read_games(spark, data_dir))
+    paths = {split: f"{out_dir.rstrip('/')}/pregame_{split}" for split in ("train", "test")}
+    for split, path in paths.items():
+        rows.where(F.col("split") == split).write.mode("overwrite").parquet(path)
+    return paths
+
+
 def rolling_form_features(facts: DataFrame, widths: range = range(1, DEFAULT_WIDTH + 1)) -> DataFrame:
     """Counters summed over each batter's previous n game rows against a pitcher hand.
 
@@ -416,3 +452,7 @@ def write_at_bat_table(spark: SparkSession, data_dir: str, out_dir: str, years:
     """Write the per-play feature-path table partitioned by season, replacing chosen seasons."""
     from dugout.sources import sinks
     sinks.replace_seasons(at_bat_running_by_hand_job(spark, data_dir), out_dir, years)
+
+
+def pregame_matchup_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pregame_matchup_training(tables.read_plays(spark, data_dir), tables.read_games(spark, data_dir))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.scalars import safe_div
 from dugout.operators import linalg, models
-from dugout.operators.ordered import global_index, value_positions, with_global_lags
+from dugout.operators.ordered import global_index, sequence_windows, value_positions, with_global_lags
 from dugout.plans import batting, modelling
 
 ALPHA = 0.05
@@ -81,6 +81,65 @@ def f_score(scored: DataFrame) -> DataFrame:
     return scored.sparkSession.createDataFrame(rows, "average string, f1 double")
 
 
+def weighted_confusion(rows: DataFrame, actual: str, predicted: str, weight: str | None = None) -> DataFrame:
+    """Summed weight of every pair of labels that occurs: ``actual``, ``predicted`` and ``weight``. Labels may be of any type."""
+    w = F.coalesce(F.col(weight), F.lit(0)) if weight else F.lit(1)
+    return rows.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(F.sum(w).alias("weight"))
+
+
+def classification_report(confusion: DataFrame, labels: list | None = None, zero_division: float | None = 0.0) -> DataFrame:
+    """Precision, recall, F1 and support per label, and their micro, macro and support-weighted averages.
+
+    ``confusion`` comes from ``weighted_confusion``. ``labels`` fixes the labels to report, present or not; by default all
+    that occur. ``zero_division`` stands for a ratio whose denominator is 0 (NULL leaves it out of the averages).
+    """
+    hit = F.col("actual").eqNullSafe(F.col("predicted"))
+    w, none = F.col("weight"), F.lit(0)
+    part = lambda label, tp, fp, fn: F.struct(F.col(label).cast("string").alias("label"), F.when(tp, w).otherwise(none).alias("tp"),
+                                              F.when(fp, w).otherwise(none).alias("fp"), F.when(fn, w).otherwise(none).alias("fn"))
+    never = F.lit(False)
+    counts = confusion.select(F.inline(F.array(part("actual", hit, never, ~hit), part("predicted", never, ~hit, never))))
+    counts = counts.groupBy("label").agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "fn")])
+    if labels is not None:
+        wanted = confusion.sparkSession.createDataFrame([(None if v is None else str(v),) for v in labels], "wanted string")
+        counts = wanted.join(counts, F.col("wanted").eqNullSafe(F.col("label")), "left").select(
+            F.col("wanted").alias("label"), *[F.coalesce(c, none).alias(c) for c in ("tp", "fp", "fn")])
+
+    def ratio(top: Column, bottom: Column) -> Column:
+        return F.coalesce(safe_div(top, bottom), F.lit(zero_division).cast("double"))
+
+    def scored(frame: DataFrame) -> DataFrame:
+        p, r = F.col("precision"), F.col("recall")
+        return (frame.withColumns({"precision": ratio(F.col("tp"), F.col("tp") + F.col("fp")), "recall": ratio(F.col("tp"), F.col("tp") + F.col("fn"))})
+                .withColumn("f1", ratio(2 * p * r, p + r)).withColumn("support", F.col("tp") + F.col("fn")))
+
+    each, out = scored(counts), ["label", "precision", "recall", "f1", "support"]
+    pooled = scored(counts.agg(*[F.coalesce(F.sum(c), none).alias(c) for c in ("tp", "fp", "fn")]).withColumn("label", F.lit("micro")))
+    values = out[1:4]
+    total = F.coalesce(F.sum("support"), none).alias("support")
+    macro = each.agg(*[F.avg(c).alias(c) for c in values], total).withColumn("label", F.lit("macro"))
+    weighted = each.agg(*[ratio(F.sum(F.col(c) * F.col("support")), F.sum(F.when(F.col(c).isNotNull(), F.col("support")))).alias(c)
+                          for c in values], total).withColumn("label", F.lit("weighted"))
+    report = each.select(*out)
+    for average in (pooled, macro, weighted):
+        report = report.unionByName(average.select(*out))
+    return report
+
+
+POINT_CLASSES = ["none", "low", "mid", "high"]
+
+
+def repeated_class_report(facts: DataFrame) -> DataFrame:
+    """How well a batter's points class forecasts the class of the next game against the same pitcher hand."""
+    points = F.col("fantasypoints")
+    of = F.when(points == 0, "none").when(points < 6, "low").when(points < 12, "mid").otherwise("high")
+    classed = facts.where(points.isNotNull()).withColumn("actual", of)
+    pairs = sequence_windows(classed, batting.FORM_PARTITION, **batting.FORM_BLOCKS, lookback=1, coarse=F.substring("game_key", 1, 6),
+                             exprs=lambda w: {"predicted": F.lag("actual").over(w)}).where("predicted IS NOT NULL")
+    report = classification_report(weighted_confusion(pairs, "actual", "predicted", "gamepa"), POINT_CLASSES)
+    return report.withColumn("support", F.col("support").cast("bigint"))
+
+
 def _tie_groups(scored: DataFrame) -> DataFrame:
     """Per distinct score: rows, positives and the average rank (ties share the mean rank)."""
     values = value_positions(scored.select("y", "p"), ["p"], F.sum("y").alias("pos"), F.sum("p").alias("sum_p"))
@@ -485,3 +544,7 @@ def vif_job(spark, data_dir):
 
 def rainbow_test_job(spark, data_dir):
     return rainbow_test(_frame(spark, data_dir))
+
+
+def multiclass_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeated_class_report(batting.batter_game_facts_job(spark, data_dir))

@@ -200,7 +200,7 @@ def modulo_folds(frame: DataFrame, k: int = 5) -> DataFrame:
 
 
 def smooth_trend_curves(frame: DataFrame) -> DataFrame:
-    return stats.binned_trend(frame, CORRELATED[1:], "fantasypoints", bins=20)
+    return stats.smooth_trend(frame, CORRELATED[1:], "fantasypoints")
 
 
 # Jobs ------------------------------------------------------------------------------------------

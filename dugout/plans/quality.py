@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.sources import tables
+from dugout.session import shared_work_dir
+from dugout.sources import sinks, tables
 from dugout.sources.validation import key_violations
 
 PLAY_KEY = ["year_id", "game_id", "seq_events"]
@@ -59,3 +60,11 @@ def pitch_key_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_id_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_id_lookup(tables.read_register(spark, data_dir))
+
+
+def known_temperature_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all games by season, delete those of unknown temperature (0) from the stored table and read the rest."""
+    games, path = tables.read_games(spark, data_dir), shared_work_dir(spark, "games")
+    games.write.partitionBy("year_id").parquet(path)
+    sinks.delete_stored_rows(spark, path, F.col("temp_park_ct") == 0)
+    return spark.read.schema(games.schema).parquet(path).select(*games.columns)

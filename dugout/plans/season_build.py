@@ -28,9 +28,17 @@ PLAY_COLUMNS = ["seq_events", "year_id", "game_id", "bat_id", "pa_ball_ct", "pa_
                 "pit_hand_cd", "pit_id"]
 
 
-def _plays_with_context(plays: DataFrame, games: DataFrame) -> DataFrame:
-    """Plays as delivered, left-joined to their game's context, co-located by game."""
-    located = plays.select(*PLAY_COLUMNS).repartition("year_id", "game_id")
+def _plays_with_context(plays: DataFrame, games: DataFrame, repeats: bool = True) -> DataFrame:
+    """Plays left-joined to their game's context, co-located by game.
+
+    Without ``repeats``, plays alike in all columns but the notation ``event_tx`` (delivered again, or re-issued with
+    a correction) count once.
+    """
+    if repeats:
+        located = plays.select(*PLAY_COLUMNS).repartition("year_id", "game_id")
+    else:
+        located = plays.repartition("year_id", "game_id").dropDuplicates(
+            [c for c in plays.columns if c != "event_tx"]).select(*PLAY_COLUMNS)
     context = games.select("year_id", "game_id", *GAME_CONTEXT)
     joined = located.join(context, ["year_id", "game_id"], "left")
     flags = scoring.event_flags()
@@ -41,9 +49,9 @@ def _decimal_points(c):
     return c.cast("decimal(5,2)")
 
 
-def at_bat_level(plays: DataFrame, games: DataFrame, with_season: bool = True) -> DataFrame:
-    """One row per delivered play with game and season running counters and points."""
-    df = _plays_with_context(plays, games)
+def at_bat_level(plays: DataFrame, games: DataFrame, with_season: bool = True, repeats: bool = True) -> DataFrame:
+    """One row per play with game and season running counters and points; ``repeats`` counts plays as delivered."""
+    df = _plays_with_context(plays, games, repeats)
     w_game = Window.partitionBy("bat_id", "year_id", "game_id").orderBy("inn_ct")
     game = {f"game_{c}": F.sum(f"f_{c}").over(w_game).cast("int") for c in scoring.COUNTERS}
     df = df.withColumns(game)
@@ -139,11 +147,8 @@ def build_seasons(spark: SparkSession, data_dir: str, out_dir: str, years: list[
         games = games.where(F.col("year_id").isin(list(years)))
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("at_bat_level", "game_matchup_level", "stolen_bases")}
     sinks.replace_seasons(at_bat_level(plays, games), paths["at_bat_level"], years, season_col="year_id")
-    # The matchup table is reduced from the stored at-bat table instead of building that one twice.
-    at_bats = spark.read.parquet(paths["at_bat_level"])
-    if years is not None:
-        at_bats = at_bats.where(F.col("year_id").isin(list(years)))
-    sinks.replace_seasons(game_matchup_level(at_bats), paths["game_matchup_level"], years, season_col="year_id")
+    matchups = game_matchup_level(at_bat_level(plays, games, with_season=False, repeats=False))
+    sinks.replace_seasons(matchups, paths["game_matchup_level"], years, season_col="year_id")
     steals = stolen_bases(plays).withColumn("year_id", F.year("game_date"))
     sinks.replace_seasons(steals, paths["stolen_bases"], years, season_col="year_id")
     return paths
@@ -154,7 +159,8 @@ def at_bat_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_matchup_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    abl = at_bat_level(tables.read_plays(spark, data_dir), tables.read_games(spark, data_dir), with_season=False)
+    abl = at_bat_level(tables.read_plays(spark, data_dir), tables.read_games(spark, data_dir), with_season=False,
+                       repeats=False)
     return game_matchup_level(abl)
 
 

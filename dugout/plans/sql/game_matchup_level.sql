@@ -20,7 +20,7 @@ WITH a AS (
          CAST(CASE WHEN event_cd = 23 THEN 10 WHEN event_cd = 20 THEN 3 + rbi_ct * 2
                    WHEN event_cd = 21 THEN 5 + rbi_ct * 2 WHEN event_cd IN (14, 16) THEN -0.6 + rbi_ct * 2
                    WHEN event_cd = 22 THEN 8 + rbi_ct * 2 ELSE 0 END AS DECIMAL(5,2)) AS batting_points
-  FROM plays AS p
+  FROM (SELECT DISTINCT * EXCLUDE (event_tx) FROM plays) AS p
   LEFT JOIN games AS g ON p.year_id = g.year_id AND p.game_id = g.game_id
   WINDOW w AS (PARTITION BY p.bat_id, p.game_id ORDER BY p.inn_ct RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )

@@ -6,6 +6,8 @@ reload touches only its own partitions and readers prune the rest.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +92,71 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
+class _Folder:
+    """Files of a stored table, on whatever file system it lives."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm, self.path = spark._jvm, path.rstrip("/")
+        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}" if name else self.path)
+
+    def names(self, name: str = "") -> list[str]:
+        return [s.getPath().getName() for s in self._fs.listStatus(self._at(name))] if self.has(name) else []
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
+    def make(self, name: str) -> None:
+        self._fs.mkdirs(self._at(name))
+
+    def move(self, name: str, to: str) -> None:
+        if not self._fs.rename(self._at(name), self._at(to)):
+            raise OSError(f"could not move {self.path}/{name} to {to}")
+
+
+def finish_deletes(spark: SparkSession, path: str) -> None:
+    """Complete the partition swaps of deletes that were stopped after their new files had been written."""
+    table = _Folder(spark, path)
+    for work in sorted(n for n in table.names() if n.startswith("_delete-")):
+        for partition in table.names(f"{work}/ready"):
+            if not table.has(f"{work}/replaced/{partition}"):
+                table.move(partition, f"{work}/replaced/{partition}")
+            if table.has(f"{work}/new/{partition}"):
+                table.move(f"{work}/new/{partition}", partition)
+        if table.has(f"{work}/ready"):
+            table.move(f"{work}/ready", f"{work}/done")
+
+
+def delete_stored_rows(spark: SparkSession, path: str, condition: Column, partition_by: str = "year_id") -> int:
+    """Delete the rows of a stored, partitioned table that meet a condition; returns the number of partitions touched.
+
+    Only partitions with such rows are rewritten. Their remaining rows go to a working folder inside the table, which
+    readers ignore; once all are written, the partitions are swapped. A delete stopped before that leaves the table as it
+    was, and one stopped during the swap is completed by ``finish_deletes``, which every delete calls first. Replaced
+    files are moved aside into the working folder, not removed. Rows for which the condition is NULL stay.
+    """
+    finish_deletes(spark, path)
+    table, root = _Folder(spark, path), path.rstrip("/")
+    stored = spark.read.parquet(root)
+    folder = F.element_at(F.split(F.input_file_name(), "/"), -2)
+    # One name per partition.
+    touched = [r[0] for r in stored.where(condition).select(folder.alias("folder")).distinct().collect()]
+    if not touched:
+        return 0
+    work = f"_delete-{uuid.uuid4().hex[:12]}"
+    rows = spark.read.schema(stored.schema).option("basePath", root).parquet(*[f"{root}/{name}" for name in touched])
+    delete_where(rows, condition).write.partitionBy(partition_by).parquet(f"{root}/{work}/new")
+    table.make(f"{work}/replaced")
+    for name in touched:
+        table.make(f"{work}/marked/{name}")
+    # From here on the delete counts as made.
+    table.move(f"{work}/marked", f"{work}/ready")
+    finish_deletes(spark, path)
+    return len(touched)
+
+
 def snapshot(df: DataFrame, path: str, run_date: str, column: str = "run_date") -> None:
     """Save a stage output under a dated partition, replacing that date's snapshot."""
     dated = df.withColumn(column, F.lit(run_date).cast("date"))

@@ -7,6 +7,9 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from dugout.operators import stats
 from dugout.plans import evaluation
 
 
@@ -74,3 +77,32 @@ def test_shapiro_wilk_normal_versus_skewed(spark):
     _, w_skew, p_skew = evaluation.shapiro_wilk(skewed)
     assert 0.98 < w_norm <= 1.0 and p_norm > 0.01
     assert w_skew < 0.95 and p_skew < 1e-6
+
+
+def test_report_takes_any_labels_and_weights(spark):
+    rows = spark.createDataFrame([(1, 1, 2), (1, 2, 1), (2, 2, 3), (3, 1, 4), (2, 3, None)], "a int, p int, w int")
+    confusion = evaluation.weighted_confusion(rows, "a", "p", "w")
+    assert {(r.actual, r.predicted): r.weight for r in confusion.collect()} == {(1, 1): 2, (1, 2): 1, (2, 2): 3, (3, 1): 4, (2, 3): 0}
+    report = {r.label: (r.precision, r.recall, r.f1, r.support) for r in evaluation.classification_report(confusion, [1, 2, 3, 4]).collect()}
+    one, two = (2 / 6, 2 / 3, 4 / 9, 3), (3 / 4, 1.0, 6 / 7, 3)
+    assert report["1"] == pytest.approx(one) and report["2"] == pytest.approx(two)
+    assert report["3"] == (0, 0, 0, 4) and report["4"] == (0, 0, 0, 0) and report["micro"] == pytest.approx((0.5, 0.5, 0.5, 10))
+    assert report["macro"] == pytest.approx([*[(a + b) / 4 for a, b in zip(one[:3], two)], 10])
+    assert report["weighted"] == pytest.approx([*[(3 * a + 3 * b) / 10 for a, b in zip(one[:3], two)], 10])
+    undefined = {r.label: r.precision for r in evaluation.classification_report(confusion, ["4"], zero_division=1.0).collect()}
+    assert undefined["4"] == 1.0
+
+
+def test_smooth_trend_agrees_with_an_exact_fit(spark):
+    rng = np.random.default_rng(8)
+    x = rng.uniform(-3, 5, 3000)
+    y = np.sin(x) + rng.normal(0, 0.1, 3000)
+    frame = spark.createDataFrame([(float(a), 2 * float(a) + 1, 4.0, float(b)) for a, b in zip(x, y)], "x double, line double, flat double, y double")
+    found = {(r.feature, round(r.x, 6)): r.trend for r in stats.smooth_trend(frame.withColumn("z", F.col("line")), ["x", "flat"], "y").collect()}
+    assert len(found) == 21 and found["flat", 4.0] == pytest.approx(y.mean())
+    for (feature, at), trend in found.items():
+        if feature == "x":
+            w = np.clip(1 - (np.abs(x - at) / (0.2 * np.ptp(x))) ** 3, 0, None) ** 3
+            assert trend == pytest.approx(np.polyfit(x - at, y, 1, w=np.sqrt(w))[1], abs=2e-3)
+    straight = stats.smooth_trend(frame, ["x"], "line").collect()
+    assert all(r.trend == pytest.approx(2 * r.x + 1, abs=1e-6) for r in straight)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from dugout.sources import sinks
@@ -64,3 +65,32 @@ def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):
     stored = cut_lineage(ran)
     assert sorted(tuple(r) for r in stored.collect()) == [("a", 1, 1), ("a", 2, 3), ("b", 5, 5)]
     assert "Window" not in stored._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("stop_at", [None, 0, 1, 2, 5, 10])
+def test_a_stopped_delete_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch, stop_at):
+    # Season 7 holds only rows to delete; some rows have no season or no value.
+    rows = [(i, i % 4 if i % 4 < 3 else None, None if i % 5 == 0 else i % 3) for i in range(40)] + [(99, 7, 0)]
+    schema, path = "i int, year_id int, v int", str(tmp_path / "t")
+    spark.createDataFrame(rows, schema).write.partitionBy("year_id").parquet(path)
+    move, moves = sinks._Folder.move, []
+
+    def stopping(self, name, to):
+        if len(moves) == stop_at:
+            raise KeyboardInterrupt
+        moves.append(name)
+        move(self, name, to)
+
+    monkeypatch.setattr(sinks._Folder, "move", stopping)
+    if stop_at is None:
+        assert sinks.delete_stored_rows(spark, path, F.col("v") == 0) == 5
+    else:
+        with pytest.raises(KeyboardInterrupt):
+            sinks.delete_stored_rows(spark, path, F.col("v") == 0)
+    monkeypatch.setattr(sinks._Folder, "move", move)
+    sinks.finish_deletes(spark, path)
+    left = {(r.i, r.year_id, r.v) for r in spark.read.schema(schema).parquet(path).collect()}
+    assert left == {r for r in rows if stop_at == 0 or r[2] != 0}
+    # The table can be changed further, and deleting again changes nothing.
+    assert (sinks.delete_stored_rows(spark, path, F.col("v") == 0) == 0) == (stop_at != 0)
+    assert sinks.delete_stored_rows(spark, path, F.col("i") < 0) == 0

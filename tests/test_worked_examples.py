@@ -168,3 +168,11 @@ def test_fill_expression_and_conform_schema(spark):
     shaped = features.conform_schema(df, target, zero_fill=("hits", "barrels"))
     assert [(f.name, f.dataType) for f in shaped.schema] == [(f.name, f.dataType) for f in target]
     assert [tuple(r) for r in shaped.orderBy("bat_id").collect()] == [("a", 0, 0, 2.0), ("b", 5, 0, None)]
+
+
+def test_repeated_and_corrected_plays_count_once(spark, example):
+    plays, games = example
+    again = plays.where("game_id = 'NYA201604010' AND seq_events = 1")
+    delivered = plays.unionByName(again).unionByName(again.withColumn("event_tx", F.lit("corrected")))
+    reduce = lambda p: sorted(season_build.game_matchup_level(season_build.at_bat_level(p, games, False, repeats=False)).collect(), key=str)
+    assert reduce(delivered) == reduce(plays)
