@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.session import cut_lineage
+from dugout.llm.stored import stored
 
 LENGTH = 50
 ANCHOR = 18
@@ -36,6 +36,8 @@ SHALLOW = 16
 # Strings of one anchor that travel together, and documents from which on an anchor is split.
 STRETCH = 64
 HOT_ANCHOR = 4096
+# Groups that multikey quicksort does not split further.
+SMALL_GROUP = 32_768
 # Strings sorted at a time in a task.
 SORT_ROWS = 400_000
 _FACTOR = 0x9E3779B97F4A7C15
@@ -68,19 +70,59 @@ def anchors(data: np.ndarray) -> np.ndarray:
         low = np.minimum(low[:-length], low[length:])
         length *= 2
     rest = width - length
-    return (np.minimum(low[:-rest], low[rest:]) if rest else low).view(np.int64)
+    # 48 bits tell anchors apart well enough, as a chance match only means more strings to sort.
+    return ((np.minimum(low[:-rest], low[rest:]) if rest else low) >> np.uint64(16)).view(np.int64)
 
 
 def _bytes_of(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def multikey_quicksort(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the rows of a matrix, and which rows in that order start a group of equal rows.
+
+    Every group is split by the current word of its middle row into smaller, equal and greater rows; equal rows go on
+    with the next word. All groups are split at once; those of ``SMALL_GROUP`` rows or less are finished by a plain sort.
+    """
+    n, width = words.shape
+    order, depth, new = np.arange(n), np.zeros(n, np.int64), np.arange(n) == 0
+    rows, small = np.arange(n), []
+    while len(rows):
+        starts = np.flatnonzero(new[rows])
+        sizes = np.diff(np.append(starts, len(rows)))
+        unsorted = np.repeat((sizes > 1) & (depth[rows[starts]] < width), sizes)
+        large = np.repeat(sizes > SMALL_GROUP, sizes)
+        if not (unsorted & large).all():
+            small.append(rows[unsorted & ~large])
+            rows = rows[unsorted & large]
+            continue
+        group = np.repeat(np.arange(len(starts)), sizes)
+        word = words[order[rows], depth[rows]]
+        pivot = word[starts + sizes // 2][group]
+        smaller, equal = word < pivot, word == pivot
+        n_smaller, n_equal = np.add.reduceat(smaller, starts, dtype=np.int64), np.add.reduceat(equal, starts, dtype=np.int64)
+        # Each row's place within its part of the group.
+        before = [np.cumsum(part) - part for part in (smaller, equal, ~(smaller | equal))]
+        at = [b - b[starts][group] for b in before]
+        place = starts[group] + np.where(smaller, at[0], n_smaller[group] + np.where(equal, at[1], n_equal[group] + at[2]))
+        order[rows[place]], depth[rows[place]] = order[rows], depth[rows] + equal
+        new[rows[starts + n_smaller]] = True
+        greater = n_smaller + n_equal < sizes
+        new[rows[(starts + n_smaller + n_equal)[greater]]] = True
+    rows = np.sort(np.concatenate(small)) if small else rows
+    if len(rows):
+        group = np.cumsum(new[rows])
+        by = np.lexsort((*words[order[rows]].T[::-1], group))
+        order[rows] = order[rows[by]]
+        word = words[order[rows]]
+        new[rows[1:]] |= (word[1:] != word[:-1]).any(axis=1) & (group[1:] == group[:-1])
+    return order, new
+
+
 def deep_shallow_sort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the rows of a byte matrix, and for each row in that order the number of its group of equal rows."""
     heads = strings[:, :SHALLOW].copy().view(">u8").astype(np.uint64)
-    order = np.lexsort(heads.T[::-1])
-    heads = heads[order]
-    new = np.concatenate([[True], (heads[1:] != heads[:-1]).any(axis=1)]) if len(order) else np.zeros(0, bool)
+    order, new = multikey_quicksort(heads)
     # Blind tries: compare with one member per group and branch where the first member differs.
     open_rows = np.arange(len(order))
     while len(open_rows):
@@ -110,13 +152,12 @@ def deep_shallow_sort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct anchors of every text that is no copy of an earlier one."""
     for batch in batches:
-        batch = batch[batch["copy"].isna()]
+        batch = batch[~batch["copy"]]
         found = [np.unique(anchors(np.frombuffer(data, np.uint8))) if len(data) >= LENGTH else np.zeros(0, np.int64)
                  for data in map(_bytes_of, batch["text"])]
         if found:
             sizes = [len(f) for f in found]
-            yield pd.DataFrame({"anchor": np.concatenate(found), "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                                "mark": np.repeat(batch["mark"].to_numpy(), sizes)})
+            yield pd.DataFrame({"anchor": np.concatenate(found), "slot": np.repeat(batch["slot"].to_numpy(), sizes)})
 
 
 def _shared_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -256,56 +297,64 @@ def _cut_spans(whole_characters: bool):
 
 
 def remove_repeated_passages(documents: DataFrame, whole_characters: bool = False, with_nameless: bool = True) -> DataFrame:
-    """``doc_id``, ``mark``, ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row.
+    """``slot``, ``doc_id``, ``mark``, ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row.
 
     NULL text counts as empty. Rows with the same ``doc_id`` never remove each
     other's text, and a row without a ``doc_id`` keeps all of it. ``mark`` is
     the hash of the text, which tells apart rows that repeat an id. With
     ``whole_characters`` a character of which only a part repeats is removed
     whole. Without ``with_nameless`` rows without a ``doc_id`` are left out and
-    the result stays partitioned by ``doc_id`` and ``mark``.
+    the result stays partitioned by ``slot``, a hash of ``doc_id`` and ``mark``.
     """
     keys = ["doc_id", "mark"]
     # A cast that changes nothing would keep Spark from seeing that the exchanges below are the same.
     doc_id = F.col("doc_id") if dict(documents.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("long").alias("doc_id")
+    # All that is found about a row comes back to it by a short hash, its slot. Rows that share a slot sort out by
+    # their keys what is theirs.
     rows = documents.select(doc_id, F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("mark", F.xxhash64("text"))
+        .withColumn("mark", F.xxhash64("text")).withColumn("slot", F.hash(*keys))
+    named = rows.where("doc_id IS NOT NULL")
     # Every use below needs the same columns and rows, so Spark moves the texts once and reuses the exchange.
-    texts = rows.where("doc_id IS NOT NULL").repartition(*keys)
-    digests = rows.where("doc_id IS NOT NULL").select(*keys, F.md5("text").alias("digest"))
+    texts = named.repartition("slot")
+    digests = stored(named.select("slot", *keys, F.unhex(F.md5("text")).alias("digest")), "digests")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = cut_lineage(digests.join(first, "digest").where("doc_id > first").select(*keys).distinct())
+    copies = stored(digests.join(first, "digest").where("doc_id > first").groupBy("slot")
+                    .agg(F.collect_set(F.struct(*keys)).alias("copies")), "copies")
 
-    flagged = texts.join(copies.withColumn("copy", F.lit(True)), keys, "left")
-    shared = (flagged.mapInPandas(_anchor_rows, "anchor long, doc_id long, mark long")
+    own = F.struct(*keys)
+    flagged = texts.join(copies, "slot", "left").withColumn("copy", F.coalesce(F.array_contains("copies", own), F.lit(False)))
+    shared = (flagged.select("text", "copy", "slot").mapInPandas(_anchor_rows, "anchor long, slot int")
               .repartition("anchor").sortWithinPartitions("anchor")
-              .mapInPandas(_shared_anchors, "anchor long, doc_id long, mark long, hot boolean"))
-    wanted = shared.groupBy(*keys).agg(F.collect_set("anchor").alias("anchors"),
-                                       F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("hot"))
-    stretches = texts.join(wanted, keys).select(*keys, "text", "anchors", "hot").mapInPandas(
+              .mapInPandas(_shared_anchors, "anchor long, slot int, hot boolean"))
+    # Moved before they are collected: single rows take less room than partly filled sets.
+    wanted = (shared.repartition("slot").groupBy("slot")
+              .agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("hot")))
+    stretches = texts.join(wanted, "slot").select(*keys, "text", "anchors", "hot").mapInPandas(
         _stretches, "key long, doc_id long, mark long, start int, part binary")
     runs = stretches.repartition("key").sortWithinPartitions("key").mapInPandas(
         _sort_stretches, "doc_id long, mark long, start int, length int")
-    spans = runs.groupBy(*keys).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    known = flagged.join(spans, keys, "left")
-    known = known.select(*keys, "text", "copy", "spans")
+    spans = runs.groupBy(F.hash(*keys).alias("slot")).agg(F.collect_list(F.struct(*keys, "start", "length")).alias("spans"))
+    mine = F.filter("spans", lambda s: (s["doc_id"] == F.col("doc_id")) & (s["mark"] == F.col("mark")))
+    known = flagged.join(spans, "slot", "left").select("slot", *keys, "text", "copy", mine.alias("spans"))
     if with_nameless:
         known = known.unionByName(rows.where("doc_id IS NULL").select(
-            *keys, "text", F.lit(False).alias("copy"), F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
-    cut = _cut_spans(whole_characters)("text", F.coalesce("copy", F.lit(False)), "spans")
-    return known.select(*keys, cut.alias("cut")).select(*keys, "cut.*")
+            "slot", *keys, "text", F.lit(False).alias("copy"), F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
+    cut = _cut_spans(whole_characters)("text", "copy", "spans")
+    return known.select("slot", *keys, cut.alias("cut")).select("slot", *keys, "cut.*")
 
 
 def with_passages_cut(documents: DataFrame) -> DataFrame:
     """The documents with all columns and their ``text`` shortened; ``n_chars``, if there, is counted anew."""
+    # One entry per slot, nearly always of one text, so the texts stay where they were cut.
     kept = (remove_repeated_passages(documents, whole_characters=True, with_nameless=False)
-            .groupBy("doc_id", "mark").agg(F.first("kept").cast("string").alias("__text"))
-            .withColumnsRenamed({"doc_id": "__id", "mark": "__mark"}))
-    # Only the other columns move again; the texts stay where they were cut.
+            .groupBy(F.col("slot").alias("__slot")).agg(F.collect_list(F.struct("doc_id", "mark", "kept")).alias("__kept")))
+    # Only the other columns move again.
     others = [c for c in documents.columns if c != "text"]
-    rows = documents.select(*others, F.xxhash64(F.coalesce("text", F.lit(""))).alias("__of"),
+    rows = documents.select(*others, F.col("doc_id").cast("long").alias("__id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("__of"),
                             F.when(F.col("doc_id").isNull(), F.col("text")).alias("__own"))
-    joined = rows.join(kept, (F.col("doc_id").cast("long") == F.col("__id")) & (F.col("__of") == F.col("__mark")), "left")
+    joined = rows.join(kept, F.when(F.col("__id").isNotNull(), F.hash("__id", "__of")) == F.col("__slot"), "left")
+    mine = F.filter("__kept", lambda k: (k["doc_id"] == F.col("__id")) & (k["mark"] == F.col("__of")))
+    joined = joined.withColumn("__text", F.get(mine, F.lit(0))["kept"].cast("string"))
     text = F.coalesce("__text", "__own")
     out = {c: text if c == "text" else F.col(c) for c in documents.columns}
     if "n_chars" in out:

@@ -132,3 +132,14 @@ def test_pipeline_stages_on_small_and_empty_tables(spark, tmp_path):
     empty = documents(spark, [])
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_multikey_quicksort_orders_rows(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SMALL_GROUP", 100)
+    rng = np.random.default_rng(2)
+    for n, top in ((0, 3), (1, 3), (500, 3), (2000, 2 ** 60)):
+        words = rng.integers(0, top, (n, 2)).astype(np.uint64)
+        order, new = suffix_dedup.multikey_quicksort(words)
+        rows = [tuple(w) for w in words[order]]
+        assert rows == sorted(map(tuple, words)) and sorted(order) == list(range(n))
+        assert new.tolist() == [i == 0 or rows[i] != rows[i - 1] for i in range(n)]
