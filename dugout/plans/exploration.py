@@ -156,7 +156,7 @@ def numeric_interactions(frame: DataFrame) -> DataFrame:
 def cast_weather_codes(games: DataFrame) -> DataFrame:
     """Text weather codes to integers; anything but a whole decimal integer gives NULL."""
     def code(c: str):
-        t = F.trim(F.col(c))
+        t = F.regexp_replace(c, r"^\s+|\s+$", "")
         return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("int"))
 
     return games.select("game_id", code("wind_direction_park_cd").alias("wind_direction_cd"),

@@ -1,7 +1,7 @@
 """Incremental pitch-tracking load with Structured Streaming.
 
 Pitch files land in a folder over time, late files included. The stream
-picks up new files; each micro-batch
+picks up new files in the order in which they landed; each micro-batch
 
 1. appends its rows to a landed-pitch archive partitioned by game date,
 2. finds the game dates it touched, and
@@ -18,6 +18,8 @@ raised to the caller.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,6 +54,25 @@ def process_batch(batch: DataFrame, register: DataFrame, out_dir: str) -> None:
     _replace_dates(tracking_pitcher_game(pitches, register), paths["pitcher"])
 
 
+def land_files(pitches: DataFrame, landed_dir: str) -> None:
+    """Write pitches as landed files, one folder per landing day, for the load to read in landing order.
+
+    A file stream takes files by their time of change. All days are written at once, so each file is then stamped with
+    the day it landed. File systems that keep no such stamps hand files over in the order in which they were written.
+    """
+    spark = pitches.sparkSession
+    (pitches.withColumn("landed_day", F.to_date("landed_at")).repartition("landed_day")
+     .write.mode("append").partitionBy("landed_day").parquet(landed_dir))
+    root = spark._jvm.org.apache.hadoop.fs.Path(landed_dir)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(root):
+        day = folder.getPath().getName().removeprefix("landed_day=")
+        if folder.isDirectory() and day[:1].isdigit():
+            landed = int(datetime.fromisoformat(day).replace(tzinfo=timezone.utc).timestamp() * 1000)
+            for file in fs.listStatus(folder.getPath()):
+                fs.setTimes(file.getPath(), landed, -1)
+
+
 def run_tracking_load(spark: SparkSession, landed_dir: str, schema: StructType, register: DataFrame,
                       out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every file now in ``landed_dir`` (an available-now trigger) and return."""

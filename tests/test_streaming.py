@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from dugout.plans.tracking import tracking_batter_game, tracking_pitcher_game
 from dugout.sources import tables
-from dugout.streaming.tracking_load import read_tables, run_tracking_load
-
-
-def _land(pitches, folder):
-    pitches.withColumn("landed_day", F.to_date("landed_at")).write.mode("append") \
-        .partitionBy("landed_day").parquet(folder)
+from dugout.streaming import tracking_load
+from dugout.streaming.tracking_load import land_files, read_tables, run_tracking_load
 
 
 def _rows(df):
@@ -24,7 +20,7 @@ def _rows(df):
 def landed(spark, sf0001, tmp_path):
     pitches = tables.read_pitches(spark, sf0001)
     folder = str(tmp_path / "landed")
-    _land(pitches, folder)
+    land_files(pitches, folder)
     return pitches, folder
 
 
@@ -44,7 +40,7 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, sf0001, landed,
 
     # A file landing a week later repeats some pitches: the tables do not change.
     again = pitches.limit(200).withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 7 DAYS"))
-    _land(again, folder)
+    land_files(again, folder)
     run_tracking_load(spark, folder, schema, register, out, ckpt)
     assert _rows(read_tables(spark, out)[0].select(*want_b.columns)) == _rows(want_b)
 
@@ -55,3 +51,30 @@ def test_bad_batch_fails_loudly(spark, landed, tmp_path):
     broken_register = spark.createDataFrame([(1,)], "unrelated int")
     with pytest.raises(Exception):
         run_tracking_load(spark, folder, schema, broken_register, str(tmp_path / "o"), str(tmp_path / "c"))
+
+
+def test_stopped_load_goes_on_in_landing_order(spark, sf0001, tmp_path, monkeypatch):
+    # A few days that each landed on several days.
+    pitches = tables.read_pitches(spark, sf0001)
+    busy = pitches.groupBy("game_date").agg(F.count_distinct(F.to_date("landed_at")).alias("n")).orderBy(F.desc("n"), "game_date").limit(4)
+    pitches = pitches.join(busy, "game_date", "left_semi").select(*pitches.columns)
+    folder, out, checkpoint = (str(tmp_path / name) for name in ("landed", "out", "checkpoint"))
+    land_files(pitches, folder)
+    register, schema = tables.read_register(spark, sf0001), spark.read.parquet(folder).schema
+    process, days = tracking_load.process_batch, []
+
+    def stopping(batch, register, out_dir):
+        if len(days) == 2:
+            days.append(None)
+            raise RuntimeError("stopped between batches")
+        days.append(batch.agg(F.max(F.to_date("landed_at"))).first()[0])
+        process(batch, register, out_dir)
+
+    monkeypatch.setattr(tracking_load, "process_batch", stopping)
+    with pytest.raises(Exception):
+        run_tracking_load(spark, folder, schema, register, out, checkpoint, max_files_per_trigger=1)
+    run_tracking_load(spark, folder, schema, register, out, checkpoint, max_files_per_trigger=1)
+    seen = [d for d in days if d]
+    assert len(seen) > 3 and seen == sorted(seen)
+    want = tracking_batter_game(pitches, register)
+    assert _rows(read_tables(spark, out)[0].select(*want.columns)) == _rows(want)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
-from dugout.plans import batting, season_build
+from dugout.plans import batting, exploration, season_build
 from dugout.sources import tables
 
 PLAY_COLS = ["seq_events", "year_id", "game_id", "away_team_id", "inn_ct", "bat_home_id", "outs_ct", "balls_ct",
@@ -176,3 +176,8 @@ def test_repeated_and_corrected_plays_count_once(spark, example):
     delivered = plays.unionByName(again).unionByName(again.withColumn("event_tx", F.lit("corrected")))
     reduce = lambda p: sorted(season_build.game_matchup_level(season_build.at_bat_level(p, games, False, repeats=False)).collect(), key=str)
     assert reduce(delivered) == reduce(plays)
+
+
+def test_weather_codes_lose_all_surrounding_white_space(spark):
+    games = spark.createDataFrame([("g", "\t3 ", " +2\n", "1 0")], "game_id string, wind_direction_park_cd string, precip_park_cd string, sky_park_cd string")
+    assert tuple(exploration.cast_weather_codes(games).first()) == ("g", 3, 2, None)
