@@ -55,8 +55,8 @@ def repeated_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", "n_removed", "n_chunks_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def with_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``domain`` of the labelled documents; the texts are only read for those that a sample takes."""
+def domains_of(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``domain`` that a document's labels put it in."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "rough").when(F.col("quality") == 1, "good")
     return labels.select("doc_id", domain.alias("domain"))
 
@@ -64,7 +64,7 @@ def with_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain probabilities and mixing rate of every document."""
     documents = read_table(spark, data_dir, "documents")
-    labelled = with_domains(documents, read_table(spark, data_dir, "labels"))
+    labelled = domains_of(read_table(spark, data_dir, "labels"))
     return source_mixing.mix(documents, labelled, DOMAIN_WEIGHTS).drop("copy")
 
 
