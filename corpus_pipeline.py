@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: st
 
 def mix_domains(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents with the rate at which to use them; those with rate 0 go."""
-    labelled = jobs.with_domains(documents, read_table(spark, data_dir, "labels")).withColumn(
+    labelled = jobs.domains_of(read_table(spark, data_dir, "labels")).withColumn(
         "domain", F.when(F.col("domain") == "toxic", "toxic").otherwise("good"))
     return source_mixing.with_rates(documents, labelled, MIXTURE, relative=True).where("rate > 0")
 
