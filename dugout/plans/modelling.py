@@ -1,7 +1,7 @@
 """Models of batter fantasy points on the left-batter / right-pitcher model frame.
 
 Count, logistic and linear models are fitted with distributed Gram-matrix
-passes; trees, forests, boosting and networks with MLlib. The held-out set
+passes; trees, forests and networks with MLlib, boosted trees from histograms. The held-out set
 is the frame's last game day; cross-validation folds come from row position.
 """
 
@@ -291,7 +291,7 @@ BOOST_FACTORS = ["bat_lineup_id", "temp", "stadium"]
 def boosted_classifier(frame: DataFrame) -> DataFrame:
     train, test = _split(frame)
     scored = trees.boost(train, test, models.feature_pipeline(BOOST_FACTORS, ROLLING6), "fpbin", rounds=100, depth=2,
-                         rate=0.01, bernoulli=True, seed=SEED)
+                         rate=0.01, bernoulli=True)
     return _test_rows(scored.where("held_out"), "fpbin", F.col("prediction"))
 
 
@@ -305,8 +305,8 @@ def _forest_scores(train: DataFrame, test: DataFrame, count: int = 200) -> DataF
     return forest.fit(prepared.transform(train)).transform(prepared.transform(test))
 
 
-def _boosted_scores(train: DataFrame, test: DataFrame) -> DataFrame:
-    return trees.boost(train, test, _tree_stages(), "fpbin", rounds=200, depth=3, rate=0.2, min_leaf=2, seed=SEED)
+def _boosted_scores(*sets: tuple[DataFrame, DataFrame]) -> list[DataFrame]:
+    return trees.boost_sets(list(sets), _tree_stages(), "fpbin", rounds=200, depth=3, rate=0.2, min_leaf=2)
 
 
 def _glm_scores(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -337,7 +337,7 @@ def random_forest(frame: DataFrame) -> DataFrame:
 
 def boosted_regressor(frame: DataFrame) -> DataFrame:
     """Boosted sum of every frame row; only the rows of split 'train' are learned from."""
-    return _boosted_scores(*_split(frame)).select(
+    return _boosted_scores(_split(frame))[0].select(
         *KEY, "split", F.col("fpbin").cast("double").alias("actual"), "prediction")
 
 
@@ -345,11 +345,11 @@ def neural_net(frame: DataFrame) -> DataFrame:
     return _test_rows(_network_scores(*_split(frame)), "fpbin", F.col("prediction"))
 
 
-def _base_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Scores of the four base learners (forest, boosting, GLM, network) on ``test``."""
-    rf, gbm, glm, nn = in_parallel([
+def _base_predictions(train: DataFrame, test: DataFrame, boosted: DataFrame) -> DataFrame:
+    """Scores of the four base learners on ``test``; those of boosting are given, as all its models grow together."""
+    gbm = boosted.where("held_out")
+    rf, glm, nn = in_parallel([
         lambda: _forest_scores(train, test),
-        lambda: _boosted_scores(train, test).where("held_out"),
         lambda: _glm_scores(train, test),
         lambda: _network_scores(train, test),
     ])
@@ -359,15 +359,24 @@ def _base_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     return out
 
 
-def out_of_fold_predictions(frame: DataFrame, k: int = 5) -> DataFrame:
+def _fold_sets(frame: DataFrame, k: int) -> list[tuple[DataFrame, DataFrame]]:
     folds = cut_lineage(exploration.modulo_folds(frame, k))
+    return [(folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)) for f in range(k)]
+
+
+def out_of_fold_predictions(frame: DataFrame, k: int = 5) -> DataFrame:
+    """Scores of every row by the four base learners, each trained without the row's fold."""
+    sets = _fold_sets(frame, k)
+    return _fold_predictions(sets, _boosted_scores(*sets))
+
 
+def _fold_predictions(sets: list[tuple[DataFrame, DataFrame]], boosted: list[DataFrame]) -> DataFrame:
     def fold_predictions(f: int) -> DataFrame:
-        tr, te = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
-        preds = _base_predictions(tr, te)
+        tr, te = sets[f]
+        preds = _base_predictions(tr, te, boosted[f])
         return te.select(*KEY, "fold", F.col("fpbin").cast("double").alias("actual")).join(preds, KEY)
 
-    parts = in_parallel([lambda f=f: fold_predictions(f) for f in range(k)])
+    parts = in_parallel([lambda f=f: fold_predictions(f) for f in range(len(sets))])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -375,13 +384,16 @@ def out_of_fold_predictions(frame: DataFrame, k: int = 5) -> DataFrame:
 
 
 def stacked_ensemble(frame: DataFrame) -> DataFrame:
+    """Held-out rows scored by the base learners and by a linear model of their out-of-fold scores."""
     train, test = _split(frame)
+    sets = _fold_sets(frame, 5)
+    *fold_scores, boosted = _boosted_scores(*sets, (train, test))
 
     def meta_fit():
-        oof = out_of_fold_predictions(frame).persist(StorageLevel.MEMORY_AND_DISK)
+        oof = _fold_predictions(sets, fold_scores).persist(StorageLevel.MEMORY_AND_DISK)
         return models.ols(oof, ["rf", "gbm", "glm", "nn"], "actual")
 
-    meta, base = in_parallel([meta_fit, lambda: _base_predictions(train, test)])
+    meta, base = in_parallel([meta_fit, lambda: _base_predictions(train, test, boosted)])
     ens = models.predict_linear(meta, [F.col(c) for c in ("rf", "gbm", "glm", "nn")])
     return test.select(*KEY, F.col("fpbin").cast("double").alias("actual")).join(base, KEY).select(
         *KEY, "actual", "rf", "gbm", "glm", "nn", ens.alias("ensemble"))
