@@ -12,7 +12,9 @@ regularised incomplete gamma and beta functions on scalars.
 
 from __future__ import annotations
 
+import json
 import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -130,6 +132,14 @@ def _working(family: str, eta: Column, y: Column, theta: float) -> tuple[Column,
     return mu / (1 + mu / theta), z
 
 
+def _first_score(family: str, y: Column) -> Column:
+    """A linear predictor to start from, made from the response."""
+    if family == "binomial":
+        mu = (y + 0.5) / 2.0
+        return F.log(mu / (1 - mu))
+    return y if family == "gaussian" else F.log(y + 0.1)
+
+
 def irls(df: DataFrame, xs: list[Column], y: Column, family: str, theta: float = 10.0, max_iter: int = 50,
          tol: float = 1e-8, start: np.ndarray | None = None) -> dict:
     """Maximum-likelihood GLM by iteratively reweighted least squares, one Gram pass per step.
@@ -143,13 +153,7 @@ def irls(df: DataFrame, xs: list[Column], y: Column, family: str, theta: float =
     if family not in FAMILIES:
         raise ValueError(f"unknown family {family}")
     yd = y.cast("double")
-    if family == "binomial":
-        mu0 = (yd + 0.5) / 2.0
-        eta = F.log(mu0 / (1 - mu0))
-    elif family == "gaussian":
-        eta = yd
-    else:
-        eta = F.log(yd + 0.1)
+    eta = _first_score(family, yd)
     if start is not None and family != "gaussian":
         eta = linear_score(np.nan_to_num(start), xs)
     beta = None
@@ -177,6 +181,37 @@ def irls(df: DataFrame, xs: list[Column], y: Column, family: str, theta: float =
     return {"beta": beta, "cov_unscaled": inv, "aliased": aliased, "iterations": it, "gram": gram}
 
 
+def score_by_group(betas: dict[str, np.ndarray], group: Column, xs: list[Column]) -> Column:
+    """``linear_score`` with each group's own coefficients; NULL for groups without any."""
+    # Read from JSON, the coefficients fold into one literal.
+    listed = F.from_json(F.lit(json.dumps({g: np.nan_to_num(b).tolist() for g, b in betas.items()})), "map<string, array<double>>")
+    own = F.try_element_at(listed, group.cast("string"))
+    expr = own[0]
+    for i, x in enumerate(xs, 1):
+        expr = expr + own[i] * x.cast("double")
+    return expr
+
+
+def irls_by_group(df: DataFrame, xs: list[Column], y: Column, group: Column, family: str, theta: float = 10.0,
+                  max_iter: int = 50, tol: float = 1e-8) -> dict[str, np.ndarray]:
+    """``irls`` coefficients of every group of rows; a step of all groups takes one pass over the data."""
+    yd, key = y.cast("double"), group.cast("string")
+    eta, betas, open_groups = _first_score(family, yd), {}, None
+    for _ in range(max_iter):
+        rows = df if open_groups is None else df.where(key.isin(open_groups))
+        weight, response = _working(family, eta, yd, theta)
+        open_groups = []
+        for name, gram in weighted_gram(rows, xs, response, weight=weight, group=key).items():
+            new, old = np.nan_to_num(solve_gram(gram)[0]), betas.get(name)
+            betas[name] = new
+            if old is None or np.max(np.abs(new - old)) >= tol * (1 + np.max(np.abs(old))):
+                open_groups.append(name)
+        if not open_groups or family == "gaussian":
+            break
+        eta = score_by_group(betas, key, xs)
+    return betas
+
+
 # Distribution tails -------------------------------------------------------------------------------
 
 def normal_sf(z: float) -> float:

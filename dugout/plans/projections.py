@@ -24,6 +24,7 @@ FORM_COLUMNS = ["form_games", "ab10", "pa10", "hits10", "balls10", "eb10", "woba
 MODEL_COLUMNS = ["balls10", "pa10", "hits10", "eb10", "woba10", "iso10"]
 FORMULA = "fantasypoints ~ slot + " + " + ".join(MODEL_COLUMNS)
 THETA = 10.0
+MIN_TRAINING = 100  # rows a backtested season's model needs
 SLATE_KEY = ["page_id", "game_id", "team", "bat_lineup_id"]
 
 
@@ -131,6 +132,46 @@ def slate_projections(pages: DataFrame, facts: DataFrame, register: DataFrame) -
     return project(cut_lineage(training_rows(earlier)), features).select(*SLATE_KEY, "bat_id", "projection")
 
 
+def projection_backtest(facts: DataFrame) -> DataFrame:
+    """How well the projection model, trained on all earlier seasons, projects each season.
+
+    One row per season with an earlier one. Rows whose lineup slot never
+    occurs in the training seasons are not projected. With fewer than
+    ``MIN_TRAINING`` rows no model is fitted and only the baseline, the mean
+    of the training rows, is scored. All seasons' models are fitted together:
+    each step is one pass in which a row counts for every later season.
+    """
+    spark, points = facts.sparkSession, F.col("fantasypoints")
+    rows = cut_lineage(training_rows(facts))
+    seasons = rows.groupBy("year_id").agg(F.count(F.lit(1)), F.sum(points)).orderBy("year_id").collect()
+    tested, n, total = [], 0, 0.0
+    for year, count, scored in seasons:
+        if n:
+            tested.append((year, n, total / n))
+        n, total = n + count, total + scored
+    known = spark.createDataFrame(tested, "year_id int, train_rows bigint, train_mean double")
+    design = build_design(rows, FORMULA)
+    xs = [design.exprs[t] for t in design.terms]
+    fitted = [F.lit(year) for year, count, _ in tested if count >= MIN_TRAINING]
+    betas = {}
+    if fitted:
+        later = F.filter(F.array(*fitted), lambda season: season > F.col("year_id"))
+        betas = linalg.irls_by_group(rows.withColumn("season", F.explode(later)), xs, points, F.col("season"), "negbin", theta=THETA)
+    first = rows.groupBy(F.col("slot").alias("seen_slot")).agg(F.min("year_id").alias("first_year"))
+    projected = (rows.join(first, (F.col("slot") == F.col("seen_slot")) & (F.col("year_id") > F.col("first_year")))
+                 .join(F.broadcast(known), "year_id")  # one row per season
+                 .withColumn("projection", F.exp(linalg.score_by_group(betas, F.col("year_id"), xs))))
+    miss = F.col("projection") - points
+    vary = (F.min("projection") < F.max("projection")) & (F.min(points) < F.max(points))
+    errors = projected.groupBy("year_id").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(miss * miss)).alias("rmse"), F.avg(F.abs(miss)).alias("mae"),
+        F.avg(miss).alias("bias"), F.when(vary, F.corr("projection", points)).alias("correlation"),
+        F.sqrt(F.avg((F.col("train_mean") - points) ** 2)).alias("baseline_rmse"))
+    return known.join(errors, "year_id", "left").select(
+        "year_id", "train_rows", F.coalesce("test_rows", F.lit(0).cast("bigint")).alias("test_rows"), "rmse", "mae", "bias", "correlation",
+        "baseline_rmse")
+
+
 def slate_pitcher_features(pages: DataFrame, plays: DataFrame, games: DataFrame, register: DataFrame) -> DataFrame:
     """Every listed starter with recent points and the form of the lineup to be faced."""
     per_game = (batting.pitcher_game_points(plays, games).groupBy("year_id", "game_id", "game_key", "pit_id")
@@ -166,6 +207,10 @@ def slate_projections_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              tables.read_register(spark, data_dir))
 
 
+def projection_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projection_backtest(batting.batter_game_facts_job(spark, data_dir))
+
+
 def slate_pitcher_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return slate_pitcher_features(tables.read_pages(spark, data_dir), tables.read_plays(spark, data_dir),
                                   tables.read_games(spark, data_dir), tables.read_register(spark, data_dir))
