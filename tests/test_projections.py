@@ -107,3 +107,27 @@ def test_a_game_never_changes_its_own_rates(spark, sf0001):
     assert out[ids[1]] == homer[ids[1]] == ("lr", 1, 0.9, 0.0, "train")
     assert out[ids[2]] == ("lr", 2, 0.45, 0.0, "train") and homer[ids[2]] == ("lr", 2, 1.45, 0.5, "train")
     assert out[ids[3]] == ("lr", 0, None, None, "test")
+
+
+def test_backtest_equals_one_model_per_season(spark, sf001):
+    facts = batting.batter_game_facts_job(spark, sf001).persist()
+    got = {r.year_id: r for r in projections.projection_backtest(facts).collect()}
+    season = max(year for year, r in got.items() if r.rmse is not None)
+    rows = projections.training_rows(facts).withColumn("bat_lineup_id", F.col("slot")).persist()
+    alone = projections.project(rows.where(F.col("year_id") < season), rows.where(F.col("year_id") == season)).toPandas()
+    alone = alone.dropna(subset=["projection"])
+    miss = alone.projection - alone.fantasypoints
+    assert got[season].test_rows == len(alone) and got[season].train_rows == rows.where(F.col("year_id") < season).count()
+    assert got[season].rmse == pytest.approx((miss ** 2).mean() ** 0.5, rel=1e-6)
+    assert got[season].bias == pytest.approx(miss.mean(), rel=1e-5, abs=1e-6)
+    assert all(r.rmse is None and r.baseline_rmse is not None for r in got.values() if r.train_rows < 100 and r.test_rows)
+
+
+def test_later_seasons_leave_the_backtest_of_earlier_ones(spark, sf001):
+    facts = batting.batter_game_facts_job(spark, sf001)
+    whole = {r.year_id: r for r in projections.projection_backtest(facts).collect()}
+    last = sorted(whole)[-4]
+    for r in projections.projection_backtest(facts.where(F.col("year_id") <= last)).collect():
+        for got, want in zip(r, whole[r.year_id]):
+            assert got == want if want is None else got == pytest.approx(want, rel=1e-6)
+    assert projections.projection_backtest(facts.where(F.lit(False))).collect() == []
