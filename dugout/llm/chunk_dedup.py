@@ -22,11 +22,14 @@ MIN_CHUNK = 40
 CUT_EVERY = 32
 MAX_CHUNK = 4096
 _GEAR = np.random.default_rng(20240229).integers(0, 1 << 32, 256, dtype=np.uint32)
-_CHUNK = "doc_id long, start int, length int, digest long"
+_CHUNK = "doc_id long, start int, length int, high long, low long"
 
 
 def chunk_starts(data: bytes) -> list[int]:
-    """Where the chunks of a text start, and its end."""
+    """Where the chunks of a text start, and its end.
+
+    Only a text that is itself shorter has a chunk under ``MIN_CHUNK`` bytes: a short rest joins the chunk before it.
+    """
     if not data:
         return [0]
     # The rolling hash h = 2 * h + gear[byte] of the last 32 bytes, built by doubling the window.
@@ -41,11 +44,13 @@ def chunk_starts(data: bytes) -> list[int]:
             starts.append(cut)
     while len(data) - starts[-1] > MAX_CHUNK:
         starts.append(starts[-1] + MAX_CHUNK)
-    return starts + [len(data)] if starts[-1] < len(data) else starts
+    if len(starts) > 1 and len(data) - starts[-1] < MIN_CHUNK:
+        starts.pop()
+    return starts + [len(data)]
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    digest = xxhash.xxh3_64_intdigest
+    digest = xxhash.xxh3_128_digest
     for batch in batches:
         docs, starts, digests = [], [], []
         for text in batch["text"]:
@@ -55,27 +60,27 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             digests += [digest(data[a:b]) for a, b in zip(cuts, cuts[1:])]
             docs.append(len(cuts) - 1)
         if docs:
+            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pd.DataFrame({
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), docs),
                 "start": np.concatenate([s[:-1] for s in starts]), "length": np.concatenate([np.diff(s) for s in starts]),
-                "digest": np.array(digests, np.uint64).view(np.int64)})
+                "high": halves[:, 0], "low": halves[:, 1]})
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
     """Chunks that occurred before: ``doc_id``, ``start`` and ``length`` in bytes.
 
     The first occurrence is the one with the smallest ``doc_id``, then the
-    smallest start. Chunks under ``MIN_CHUNK`` bytes (ends of texts) are never
-    removed. Digests have 64 bits and are compared together with the length.
+    smallest start. All chunks of an exact copy count, however short the text.
+    Digests have 128 bits.
     """
     chunks = (documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-              .mapInPandas(_chunks, _CHUNK).where(F.col("length") >= MIN_CHUNK))
+              .mapInPandas(_chunks, _CHUNK))
     # One row per digest, combined before the shuffle; only digests seen twice go on.
     place = F.struct("doc_id", "start")
-    first = (chunks.groupBy("digest", "length").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("digest", F.col("length").alias("size"), "first"))
-    return (chunks.join(first, "digest").where((F.col("length") == F.col("size")) & (place > F.col("first")))
-            .select("doc_id", "start", "length"))
+    first = (chunks.groupBy("high", "low").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").drop("n"))
+    return chunks.join(first, ["high", "low"]).where(place > F.col("first")).select("doc_id", "start", "length")
 
 
 def _without(text: str | None, spans: list[dict] | None) -> str:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -143,3 +144,21 @@ def test_multikey_quicksort_orders_rows(monkeypatch):
         rows = [tuple(w) for w in words[order]]
         assert rows == sorted(map(tuple, words)) and sorted(order) == list(range(n))
         assert new.tolist() == [i == 0 or rows[i] != rows[i - 1] for i in range(n)]
+
+
+def test_exact_copies_leave_no_chunk(spark):
+    long = prose(60, 90)
+    texts = ["short text", long, "short text", long, long + " more", "other"]
+    rows = {r.doc_id: r for r in chunk_dedup.remove_repeated_chunks(documents(spark, texts)).collect()}
+    assert [rows[i].text for i in (0, 1, 2, 3, 5)] == ["short text", long, "", "", "other"]
+    assert len(rows[4].text) < len(texts[4]) and rows[4].text.endswith("more")
+    assert chunk_dedup.remove_repeated_chunks(documents(spark, texts).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [0, 1, 39, 40, 79, 80, 4096, 4100, 9000])
+def test_chunks_cover_texts_of_every_size(size):
+    for data in (b"a" * size, np.random.default_rng(size).bytes(size)):
+        cuts = chunk_dedup.chunk_starts(data)
+        lengths = np.diff(cuts)
+        assert cuts[0] == 0 and cuts[-1] == size and (lengths > 0).all()
+        assert len(lengths) < 2 or lengths.min() >= chunk_dedup.MIN_CHUNK
