@@ -35,8 +35,13 @@ def table_paths(out_dir: str) -> dict[str, str]:
             "pitcher": f"{base}/tracking_pitcher_game"}
 
 
+def _by(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows dealt by ``columns``, so that a folder gets one file; a fixed number of tasks shares the many small files."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def _replace_dates(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by(df, *PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 
 
@@ -47,7 +52,7 @@ def process_batch(batch: DataFrame, register: DataFrame, out_dir: str) -> None:
     dates = [r["game_date"] for r in batch.select("game_date").distinct().collect()]
     if not dates:
         return
-    batch.write.mode("append").partitionBy("game_date").parquet(paths["landed"])
+    _by(batch, "game_date").write.mode("append").partitionBy("game_date").parquet(paths["landed"])
     landed = spark.read.parquet(paths["landed"]).where(F.col("game_date").isin(dates))
     pitches = landed.select(*batch.columns)
     _replace_dates(tracking_batter_game(pitches, register), paths["batter"])
@@ -61,7 +66,7 @@ def land_files(pitches: DataFrame, landed_dir: str) -> None:
     the day it landed. File systems that keep no such stamps hand files over in the order in which they were written.
     """
     spark = pitches.sparkSession
-    (pitches.withColumn("landed_day", F.to_date("landed_at")).repartition("landed_day")
+    (_by(pitches.withColumn("landed_day", F.to_date("landed_at")), "landed_day")
      .write.mode("append").partitionBy("landed_day").parquet(landed_dir))
     root = spark._jvm.org.apache.hadoop.fs.Path(landed_dir)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -74,11 +79,18 @@ def land_files(pitches: DataFrame, landed_dir: str) -> None:
 
 
 def run_tracking_load(spark: SparkSession, landed_dir: str, schema: StructType, register: DataFrame,
-                      out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every file now in ``landed_dir`` (an available-now trigger) and return."""
+                      out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> None:
+    """Process every file now in ``landed_dir`` (an available-now trigger) and return.
+
+    A micro-batch takes files in landing order up to a number of files or of bytes (one of the two). Every batch costs
+    some seconds whatever it holds, so a long backlog of small daily files is best cut by bytes.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     stream = reader.parquet(landed_dir)
     columns = [f.name for f in schema.fields if f.name != "landed_day"]
     query = (stream.select(*columns).writeStream

@@ -3,6 +3,8 @@ ignores re-deliveries. Landed files are built here from the test pitch table."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,16 @@ def test_stopped_load_goes_on_in_landing_order(spark, sf0001, tmp_path, monkeypa
     assert len(seen) > 3 and seen == sorted(seen)
     want = tracking_batter_game(pitches, register)
     assert _rows(read_tables(spark, out)[0].select(*want.columns)) == _rows(want)
+
+
+def test_backlog_of_small_files_is_cut_by_bytes(spark, sf0001, landed, tmp_path):
+    pitches, folder = landed
+    files = list(Path(folder).rglob("part-*.parquet"))
+    register, schema = tables.read_register(spark, sf0001), spark.read.parquet(folder).schema
+    out, checkpoint = str(tmp_path / "out"), tmp_path / "checkpoint"
+    run_tracking_load(spark, folder, schema, register, out, str(checkpoint),
+                      max_bytes_per_trigger=sum(f.stat().st_size for f in files) * 2 // 3)
+    batches = [f for f in (checkpoint / "commits").iterdir() if f.name.isdigit()]
+    assert len(batches) == 2 < len(files)
+    for got, want in zip(read_tables(spark, out), (tracking_batter_game(pitches, register), tracking_pitcher_game(pitches, register))):
+        assert _rows(got.select(*want.columns)) == _rows(want)
