@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout.operators import boosting
+from dugout.plans import modelling
 
 ROUNDS, DEPTH, RATE, MIN_LEAF = 4, 2, 0.5, 3
 
@@ -64,3 +65,11 @@ def test_sets_without_rows_or_differences(spark):
     same, empty = boosting.fit([rows, rows.where(F.lit(False))], 0, 2, 2, 0.5)
     assert [r[0] for r in rows.select(same.predict("features")).collect()] == [3.0, 3.0]
     assert [r[0] for r in rows.select(empty.predict("features")).collect()] == [0.0, 0.0]
+
+
+def test_small_sets_are_stored_in_few_parts(spark):
+    """A fit makes hundreds of passes, and each costs a task per part."""
+    frame = spark.range(90).select("id", F.concat(F.lit("2019040"), F.col("id") % 3).alias("game_key")).repartition(8)
+    train, test = modelling._split(frame)
+    assert (train.count(), test.count()) == (60, 30)
+    assert train.rdd.getNumPartitions() == 1
