@@ -196,6 +196,9 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch = batch.sort_values("doc_id")
         for doc, mark, text, shared, hot in zip(batch["doc_id"], batch["mark"], batch["text"], batch["anchors"], batch["hot"]):
             data = _bytes_of(text)
+            if len(data) < LENGTH:
+                # A short text gets anchors only by sharing its slot with another one.
+                continue
             anchor = anchors(np.frombuffer(data, np.uint8))
             cuts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
             ends = np.append(cuts[1:], len(anchor))

@@ -92,6 +92,15 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch):
     assert cut.columns == documents(spark, []).columns and cut.count() == len(texts)
 
 
+def test_short_text_that_shares_a_slot_with_a_repeated_passage(spark):
+    passage = "the quick brown fox jumps over the lazy dog and runs far away into the dark wood"
+    rows = spark.createDataFrame([(1, f"first of all, {passage}"), (26922, passage), (54993, "short")], "doc_id long, text string")
+    slots = {r.doc_id: r.slot for r in rows.select("doc_id", F.hash("doc_id", F.xxhash64("text")).alias("slot")).collect()}
+    assert slots[26922] == slots[54993]
+    got = {r.doc_id: (bytes(r.kept).decode(), r.n_removed) for r in suffix_dedup.remove_repeated_passages(rows).collect()}
+    assert got == {1: (f"first of all, {passage}", 0), 26922: ("", len(passage)), 54993: ("short", 0)}
+
+
 def test_deep_shallow_order():
     rows = np.random.default_rng(3).integers(0, 2, (500, 50), dtype=np.uint8)
     rows[:, :40] = 1
