@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from dugout.operators import models, trees
+from dugout.plans import modelling
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +49,19 @@ def test_bernoulli_boosting_learns_held_out_rows(steps):
                       rounds=12, depth=2, rate=0.3, bernoulli=True).where("held_out").toPandas()
     assert out.prediction.between(0, 1).all()
     assert ((out.prediction > 0.5) == (out.b == 1)).mean() > 0.97
+
+
+def test_forest_rows_keep_their_nodes(spark, monkeypatch):
+    fitted = []
+    fit = RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: fitted.append((self, rows)) or fit(self, rows))
+    rows = spark.range(200).select(
+        "id", (F.col("id") % 3 == 0).cast("int").alias("fpbin"), (F.col("id") % 9).cast("string").alias("bat_lineup_id"),
+        (F.col("id") % 4).cast("string").alias("stadium"),
+        *[((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(modelling.FOREST_NUMERICS)]).coalesce(1)
+    scored = modelling._forest_scores(rows, rows, count=5)
+    forest, prepared = fitted[0]
+    assert forest.getCacheNodeIds()
+    plain = fit(forest.copy({forest.cacheNodeIds: False}), prepared).transform(prepared)
+    assert (scored.select("id", "prediction").orderBy("id").collect()
+            == plain.select("id", "prediction").orderBy("id").collect())
